@@ -21,12 +21,14 @@ _CREATED_ROOTS: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
+    """The shared checkpoint folder of the session, else the shared warehouse folder."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs keep their tables there")
+        d = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not d:
+        raise RuntimeError("set spark.checkpoint.dir; the jobs keep their tables there")
     return d.rstrip("/")
 
 
