@@ -6,11 +6,11 @@ field position and then by value (code-point order, which is Spark's binary
 string order). Ids are dense: per-field counts (one row per field) give each
 field's offset, and a per-field row_number gives the position within it.
 
-Encoding looks every field's value up with one broadcast hash join per field
-against that field's slice of the vocabulary. Each join is map-side only, so
-the sample rows are never shuffled and never need a row id. The broadcast
-relation is the vocabulary, whose size is checked first; past the limit the
-joins fall back to shuffled joins.
+Encoding looks every field's value up with one broadcast hash join per field,
+all probing the same broadcast vocabulary keyed on (field, value). Each join
+is map-side only, so the sample rows are never shuffled and never need a row
+id. The vocabulary's size is checked first; past the limit the joins fall
+back to shuffled joins.
 """
 
 from __future__ import annotations
@@ -65,24 +65,30 @@ def build_vocabulary(train: DataFrame, fields: Sequence[Field], pos_of=lambda f:
     return number_entries(entries)
 
 
+def _lookup_key(pos, value):
+    return F.concat_ws("\u0001", pos.cast("string"), value)
+
+
 def encode(rows: DataFrame, vocab: DataFrame, fields: Sequence[Field], pos_of=lambda f: f.list_pos,
            keep: Sequence[str] = (), vocab_size: int | None = None) -> DataFrame:
     """Adds feat_ids: one id per field in the given order; unseen values get the field's 'null' id.
 
-    `vocab` should be a stored (read back) vocabulary, so that every join reads
-    it instead of recomputing it.
+    Every field probes the same build side, keyed on (field position, value),
+    so Spark broadcasts the vocabulary once and reuses that exchange for all
+    fields. `vocab` should be a stored (read back) vocabulary.
     """
     null_ids = {r["list_pos"]: r["feature_id"] for r in
                 vocab.where(F.col("value") == "null").select("list_pos", "feature_id").collect()}
     if vocab_size is None:
         vocab_size = vocab.count()
     small = vocab_size <= BROADCAST_MAX_ENTRIES
-    out = rows.select(*keep, *[C.normalize_category(F.col(f"`{f.name}`")).alias(f"_v{i}")
+    side = vocab.select(_lookup_key(F.col("list_pos"), F.col("value")).alias("_key"), "feature_id")
+    side = F.broadcast(side) if small else side
+    out = rows.select(*keep, *[_lookup_key(F.lit(pos_of(f)), C.normalize_category(F.col(f"`{f.name}`"))).alias(f"_k{i}")
                                for i, f in enumerate(fields)])
-    for i, f in enumerate(fields):
-        side = vocab.where(F.col("list_pos") == F.lit(pos_of(f))).select(
-            F.col("value").alias(f"_v{i}"), F.col("feature_id").alias(f"_id{i}"))
-        out = out.join(F.broadcast(side) if small else side, f"_v{i}", "left")
+    for i in range(len(fields)):
+        looked = side.select(F.col("_key").alias(f"_k{i}"), F.col("feature_id").alias(f"_id{i}"))
+        out = out.join(looked, f"_k{i}", "left")
     ids = F.array(*[F.coalesce(F.col(f"_id{i}"), F.lit(null_ids[pos_of(f)]).cast("long"))
                     for i, f in enumerate(fields)])
     return out.select(*keep, ids.alias("feat_ids"))

@@ -126,11 +126,13 @@ def encode_rows(rows: DataFrame, vocab: DataFrame, spec_fields, pos_of=lambda f:
                       C.libsvm_line(F.col("_label"), F.col("feat_ids")).alias("line"))
 
 
-def encoded_day(spark: SparkSession, root: str, run_date: str, out_root: str | None = None) -> DataFrame:
-    """Encodes train ('tr') and test ('va') rows of day D, stores them, writes the LibSVM
-    text of both splits for the day, and returns the stored rows."""
+def encoded_day(spark: SparkSession, root: str, run_date: str, out_root: str | None = None,
+                vocab: DataFrame | None = None) -> DataFrame:
+    """Encodes train ('tr') and test ('va') rows of day D with the day's vocabulary (built
+    and stored unless given), stores them, writes the LibSVM text of both splits for
+    the day, and returns the stored rows."""
     spec = load_field_spec(spark, root)
-    vocab = day_vocabulary(spark, root, run_date, spec)
+    vocab = vocab if vocab is not None else day_vocabulary(spark, root, run_date, spec)
     parts = []
     for table, split in (("sample_train", "tr"), ("sample_test", "va")):
         enc = encode_rows(_day_rows(spark, root, table, run_date), vocab, spec.active)
