@@ -147,7 +147,7 @@ def scored_pairs(spark: SparkSession, root: str, out_root: str | None = None) ->
     serve, test = _inputs(spark, root)
     out_root = out_root or S.output_root(spark, PAIR_TABLE)
     S.overwrite_partitions(scored_pairs_frame(serve, test), out_root, "sample_date")
-    written = spark.read.parquet(out_root)
+    written = spark.read.parquet(out_root).withColumn("sample_date", F.col("sample_date").cast("string"))
     return written.select("sample_date", KEY, "pre_ctr", "label", "bucket", "media_id", "position")
 
 
