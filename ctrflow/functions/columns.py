@@ -134,3 +134,16 @@ def libsvm_line(label: str | Column, ids: str | Column) -> Column:
     """'<label> <id>:1 <id>:1 ...' with the label text unchanged and NULL as ''."""
     pairs = F.transform(col_of(ids), lambda i: F.concat(i.cast("string"), F.lit(":1")))
     return F.concat_ws(" ", F.coalesce(col_of(label), F.lit("")), F.array_join(pairs, " "))
+
+
+def row_fingerprint(columns: list[str], salt=None) -> Column:
+    """A 64-bit hash of a whole row that tells NULL apart from any value.
+
+    Spark's hash functions skip NULL inputs, so each column contributes its
+    NULL flag and its text; `salt` gives independent hashes of the same row.
+    """
+    parts = [] if salt is None else [F.lit(salt)]
+    for c in columns:
+        v = F.col(f"`{c}`")
+        parts += [v.isNull(), F.coalesce(v.cast("string"), F.lit(""))]
+    return F.xxhash64(*parts)

@@ -73,8 +73,7 @@ def uniform_sample(df: DataFrame, n: int, seed: int, margin_sigmas: float = 10.0
     `margin_sigmas` standard deviations keeps the final top-n small, so no
     task ever sorts more than about n rows regardless of the input size.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    h = F.xxhash64(F.lit(seed), *cols)
+    h = C.row_fingerprint(df.columns, seed)
     hashed = df.withColumn("_h", h)
     total = df.count()
     if total > n:

@@ -92,10 +92,9 @@ def missing_rate_samples(spark: SparkSession, root: str) -> DataFrame:
 # -- table health --------------------------------------------------------------------
 
 def _row_hash(df: DataFrame) -> list:
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    # Two independent 64-bit hashes of the whole row; equal rows always agree,
-    # different rows collide with probability about 2^-128 per pair.
-    return [F.xxhash64(*cols), F.xxhash64(F.lit("row"), *cols)]
+    # Two independent 64-bit fingerprints of the whole row; equal rows always
+    # agree, different rows collide with probability about 2^-128 per pair.
+    return [C.row_fingerprint(df.columns), C.row_fingerprint(df.columns, "row")]
 
 
 def duplicate_keys(df: DataFrame, table_name: str) -> DataFrame:
