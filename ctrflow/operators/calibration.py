@@ -46,10 +46,16 @@ def bucket_stats(counts: DataFrame, by: Sequence[str], score: str = "p") -> Data
     )
 
 
-def bucket_rows(counts: DataFrame, by: Sequence[str], score: str = "p") -> DataFrame:
-    """All 20 bucket rows per group with cumulative precision, recall and F1."""
+def bucket_rows(counts: DataFrame, by: Sequence[str], score: str = "p", groups: DataFrame | None = None
+                ) -> DataFrame:
+    """All 20 bucket rows per group with cumulative precision, recall and F1.
+
+    Groups are those of `counts`, or exactly `groups` when given (so a day
+    without pairs still gets its rows).
+    """
     by = list(by)
-    grid = counts.select(*by).distinct().withColumn(
+    base = groups.select(*by) if groups is not None else counts.select(*by).distinct()
+    grid = base.withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.lit(C.NUM_BUCKETS - 1))))
     g = grid.join(bucket_stats(counts, by, score), [*by, "bucket"], "left").fillna(0, ["neg_cnt", "pos_cnt"])
     upto = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -72,7 +78,8 @@ def bucket_rows(counts: DataFrame, by: Sequence[str], score: str = "p") -> DataF
     )
 
 
-def summary_rows(counts: DataFrame, by: Sequence[str], score: str = "p") -> DataFrame:
+def summary_rows(counts: DataFrame, by: Sequence[str], score: str = "p", groups: DataFrame | None = None
+                 ) -> DataFrame:
     """The 'total' row per group: counts over buckets 0..19, AUC and log loss over all pairs."""
     by = list(by)
     in_buckets = C.score_bucket(F.col(score)).between(0, C.NUM_BUCKETS - 1)
@@ -85,6 +92,8 @@ def summary_rows(counts: DataFrame, by: Sequence[str], score: str = "p") -> Data
     if not by:
         raise ValueError("summary rows need at least one grouping column")
     joined = totals.join(auc, by, "left").join(loss, by, "left")
+    if groups is not None:
+        joined = groups.select(*by).join(joined, by, "left").fillna(0, ["neg_cnt", "pos_cnt"])
     null_d = F.lit(None).cast("double")
     return joined.select(
         *by,
@@ -98,6 +107,7 @@ def summary_rows(counts: DataFrame, by: Sequence[str], score: str = "p") -> Data
     )
 
 
-def calibration_rows(counts: DataFrame, by: Sequence[str], score: str = "p") -> DataFrame:
+def calibration_rows(counts: DataFrame, by: Sequence[str], score: str = "p", groups: DataFrame | None = None
+                     ) -> DataFrame:
     """20 bucket rows and one 'total' row per group."""
-    return bucket_rows(counts, by, score).unionByName(summary_rows(counts, by, score))
+    return bucket_rows(counts, by, score, groups).unionByName(summary_rows(counts, by, score, groups))

@@ -7,14 +7,15 @@ string order). Ids are dense: per-field counts (one row per field) give each
 field's offset, and a per-field row_number gives the position within it.
 
 Encoding looks every field's value up with one broadcast hash join per field,
-all probing the same broadcast vocabulary keyed on (field, value). Each join
-is map-side only, so the sample rows are never shuffled and never need a row
-id. The vocabulary's size is checked first; past the limit the joins fall
-back to shuffled joins.
+all against the vocabulary keyed on (field, value). Each join is map-side
+only, so the sample rows are never shuffled and never need a row id. The
+vocabulary's size is checked first; past the limit the joins fall back to
+shuffled joins.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,22 +74,33 @@ def encode(rows: DataFrame, vocab: DataFrame, fields: Sequence[Field], pos_of=la
            keep: Sequence[str] = (), vocab_size: int | None = None) -> DataFrame:
     """Adds feat_ids: one id per field in the given order; unseen values get the field's 'null' id.
 
-    Every field probes the same build side, keyed on (field position, value),
-    so Spark broadcasts the vocabulary once and reuses that exchange for all
-    fields. `vocab` should be a stored (read back) vocabulary.
+    Every field probes the same build side, keyed on (field position, value).
+    The lookups are one SQL statement, so the plan is analyzed once instead of
+    once per added join. `vocab` should be a stored (read back) vocabulary.
     """
+    spark = rows.sparkSession
     null_ids = {r["list_pos"]: r["feature_id"] for r in
                 vocab.where(F.col("value") == "null").select("list_pos", "feature_id").collect()}
     if vocab_size is None:
         vocab_size = vocab.count()
-    small = vocab_size <= BROADCAST_MAX_ENTRIES
-    side = vocab.select(_lookup_key(F.col("list_pos"), F.col("value")).alias("_key"), "feature_id")
-    side = F.broadcast(side) if small else side
-    out = rows.select(*keep, *[_lookup_key(F.lit(pos_of(f)), C.normalize_category(F.col(f"`{f.name}`"))).alias(f"_k{i}")
-                               for i, f in enumerate(fields)])
-    for i in range(len(fields)):
-        looked = side.select(F.col("_key").alias(f"_k{i}"), F.col("feature_id").alias(f"_id{i}"))
-        out = out.join(looked, f"_k{i}", "left")
-    ids = F.array(*[F.coalesce(F.col(f"_id{i}"), F.lit(null_ids[pos_of(f)]).cast("long"))
-                    for i, f in enumerate(fields)])
-    return out.select(*keep, ids.alias("feat_ids"))
+    tag = uuid.uuid4().hex[:12]
+    rows_view, vocab_view = f"_encode_rows_{tag}", f"_encode_vocab_{tag}"
+    keep = list(keep)
+    rows.select(*[F.col(f"`{c}`").alias(f"_keep{j}") for j, c in enumerate(keep)],
+                *[_lookup_key(F.lit(pos_of(f)), C.normalize_category(F.col(f"`{f.name}`"))).alias(f"_k{i}")
+                  for i, f in enumerate(fields)]).createOrReplaceTempView(rows_view)
+    vocab.select(_lookup_key(F.col("list_pos"), F.col("value")).alias("_key"),
+                 "feature_id").createOrReplaceTempView(vocab_view)
+    hint = ""
+    if vocab_size <= BROADCAST_MAX_ENTRIES:
+        hint = "/*+ BROADCAST(" + ", ".join(f"v{i}" for i in range(len(fields))) + ") */"
+    ids = ", ".join(f"coalesce(v{i}.feature_id, CAST({int(null_ids[pos_of(f)])} AS BIGINT))"
+                    for i, f in enumerate(fields))
+    joins = " ".join(f"LEFT JOIN {vocab_view} v{i} ON r._k{i} = v{i}._key" for i in range(len(fields)))
+    outs = ", ".join([*[f"r._keep{j} AS `{c}`" for j, c in enumerate(keep)], f"array({ids}) AS feat_ids"])
+    try:
+        return spark.sql(f"SELECT {hint} {outs} FROM {rows_view} r {joins}")
+    finally:
+        # The statement is analyzed already; the views are no longer needed.
+        spark.catalog.dropTempView(rows_view)
+        spark.catalog.dropTempView(vocab_view)

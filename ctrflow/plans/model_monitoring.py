@@ -33,23 +33,13 @@ def _counts(pairs: DataFrame, by: list[str]) -> DataFrame:
 # -- daily calibration report -------------------------------------------------
 
 def calibration_frame(serve: DataFrame, test: DataFrame, run_date: str) -> DataFrame:
-    """The 21-row calibration report of run date D (served day D-1)."""
+    """The 21-row calibration report of run date D (served day D-1); a day without
+    pairs still reports its 20 buckets and the total row."""
     keys = D.run_keys(run_date)
     pairs = P.serve_label_pairs(serve, test, days=[keys["serve_pt"]])
-    rows = CAL.calibration_rows(_counts(pairs, ["sample_date"]), ["sample_date"])
-    # A day without pairs still reports its 20 buckets and the total row.
-    return _with_empty_day(rows, keys["serve_pt"])
-
-
-def _with_empty_day(rows: DataFrame, serve_pt: str) -> DataFrame:
-    spark = rows.sparkSession
-    empty_counts = spark.createDataFrame([], "sample_date string, p double, pos bigint, neg bigint")
-    seed = spark.createDataFrame([(serve_pt, None, 0, 0)], "sample_date string, p double, pos bigint, neg bigint")
-    # Rows of the seed group carry no pairs (p NULL), so they add nothing to the counts.
-    seeded = CAL.calibration_rows(seed.unionByName(empty_counts), ["sample_date"])
-    have = rows.select("sample_date").distinct()
-    missing = seeded.join(have, "sample_date", "left_anti")
-    return rows.unionByName(missing).select(*[c for c, _ in CAL.REPORT_COLUMNS], "sample_date")
+    day = serve.sparkSession.createDataFrame([(keys["serve_pt"],)], "sample_date string")
+    rows = CAL.calibration_rows(_counts(pairs, ["sample_date"]), ["sample_date"], groups=day)
+    return rows.select(*[c for c, _ in CAL.REPORT_COLUMNS], "sample_date")
 
 
 def calibration_report(spark: SparkSession, root: str, run_date: str | None = None,

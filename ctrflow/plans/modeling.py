@@ -223,7 +223,9 @@ def coordinate_search_frame(spark: SparkSession, tr: DataFrame, va: DataFrame, V
                             seed: int = 42, stages=SEARCH_STAGES) -> DataFrame:
     """Tunes one parameter at a time by best validation AUC, carrying each stage's winner forward."""
     current = dict(SEARCH_START)
-    tr, va = tr.persist(), va.persist()
+    va = va.persist()
+    # Training rows are read, labelled and sharded once for all trials.
+    prepared = DF.prepare_rows(spark, tr, _config(current, seed))
     ledger, trial = [], 0
     try:
         for stage, (name, candidates) in enumerate(stages, start=1):
@@ -231,7 +233,7 @@ def coordinate_search_frame(spark: SparkSession, tr: DataFrame, va: DataFrame, V
             for value in candidates:
                 trial += 1
                 params = dict(current, **{name: str(value)})
-                res = DF.train(spark, tr, V, Fn, _config(params, seed), valid_rows=va)
+                res = DF.train(spark, tr, V, Fn, _config(params, seed), valid_rows=va, prepared=prepared)
                 results.append((trial, str(value), params, res.best_auc))
             finite = [r for r in results if r[3] is not None]
             winner = max(finite, key=lambda r: (r[3], -r[0]))[0] if finite else results[0][0]
@@ -240,7 +242,7 @@ def coordinate_search_frame(spark: SparkSession, tr: DataFrame, va: DataFrame, V
                 if t == winner:
                     current[name] = value
     finally:
-        tr.unpersist()
+        prepared[0].unpersist()
         va.unpersist()
     return spark.createDataFrame(
         ledger, "trial int, stage int, param string, value string, params map<string,string>, auc double, "
