@@ -3,8 +3,8 @@
 The vocabulary numbers every (field, normalized value) pair of the training
 rows, plus a 'null' entry per field, from 0 to V-1 without gaps, ordered by
 field position and then by value (code-point order, which is Spark's binary
-string order). Ids are dense: per-field counts (one row per field) give each
-field's offset, and a per-field row_number gives the position within it.
+string order). Ids are dense and come from a global range sort (see
+dense_index), so a field with many values is spread over many tasks.
 
 Encoding looks every field's value up with one broadcast hash join per field,
 all against the vocabulary keyed on (field, value). Each join is map-side
@@ -44,15 +44,45 @@ def null_slots(spark: SparkSession, fields: Sequence[Field], pos_of) -> DataFram
                                  "list_pos int, field string, code string, value string")
 
 
+def dense_index(df: DataFrame, order: Sequence[str], out: str, partitions: int | None = None) -> DataFrame:
+    """Adds `out` = 0..n-1 in the global order of `order` (ties must not occur).
+
+    Rows are range-partitioned and sorted within partitions, so partition p
+    holds the p-th slice of the order; a row's position within its partition
+    comes from the lower bits of monotonically_increasing_id. A table of one
+    row per partition turns those positions into global ids. No window or task
+    ever sees more than one range.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "_mid", F.monotonically_increasing_id())
+    # Range bounds come from sampling, so a recomputation could slice differently:
+    # store the sorted slices once and let both uses below read the same rows.
+    ranged = _materialize(ranged)
+    pid = F.shiftright(F.col("_mid"), 33)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (ranged.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
+            .withColumn(out, (F.col("_off") + local).cast("long")).drop("_mid", "_pid", "_off"))
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from ctrflow.plans import storage
+
+    path = storage.scratch_root(spark, "dense_index")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def number_entries(entries: DataFrame) -> DataFrame:
     """Dense ids 0..V-1 ordered by (list_pos, value)."""
-    sizes = entries.groupBy("list_pos").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("list_pos").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per field: the window over it is tiny and its result is broadcast.
-    offsets = sizes.select("list_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("list_pos").orderBy("value")
-    numbered = entries.join(F.broadcast(offsets), "list_pos").withColumn(
-        "feature_id", (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
+    numbered = dense_index(entries, ["list_pos", "value"], "feature_id")
     return numbered.select(
         F.col("list_pos").cast("int"), "field", "code", "value",
         C.feature_key(F.col("code"), F.col("value")).alias("feature_key"), "feature_id")

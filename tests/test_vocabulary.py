@@ -58,3 +58,16 @@ def test_libsvm_round_trip_and_rejections(spark, tmp_path):
     assert ok["1 17:1 402:1"].feat_ids == [17, 402] and ok["1 17:1 402:1"].feat_vals == [1.0, 1.0]
     assert ok["0 3:1 4:1"].label == 0.0
     assert sum(1 for r in parsed if r.reason is not None) == 3
+
+
+def test_dense_index_follows_the_global_order(spark):
+    import random
+
+    rng = random.Random(1)
+    keys = [(rng.randrange(5), f"v{rng.randrange(10**6):07d}") for _ in range(3000)]
+    keys = sorted(set(keys))
+    shuffled = keys[:]
+    rng.shuffle(shuffled)
+    df = spark.createDataFrame(shuffled, "list_pos int, value string").repartition(9)
+    got = sorted((r.idx, r.list_pos, r.value) for r in V.dense_index(df, ["list_pos", "value"], "idx", 7).collect())
+    assert [(i, p, v) for i, (p, v) in enumerate(keys)] == got
