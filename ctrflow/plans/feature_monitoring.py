@@ -1,7 +1,9 @@
 """Feature monitoring: missing rates, table health and served-versus-training consistency.
 
-All per-column measures are one wide aggregation per job (operators.profile),
-so a job scans its input once however many columns it profiles.
+Missing rates are one wide aggregation per job (operators.profile); distinct
+counts and consistency rates unpivot once and aggregate with map-side
+combining. Either way a job scans its input once however many columns it
+profiles.
 """
 
 from __future__ import annotations
