@@ -297,3 +297,32 @@ def vocabulary_changes(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("_cur").isNull() & F.col("_prev").isNotNull()).alias("removed"),
     )
     return out.select("pt", "previous_pt", "field", *[F.col(c).cast("long") for c in ("entries", "added", "removed")])
+
+
+def served_unseen_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per serving day d and model field: served rows, and how many carry a normalized value
+    missing from the vocabulary the model of day d+1 is built from (samples of day d).
+
+    A rising share flags upstream id changes before they reach training. Served values
+    are counted per (day, field, value) before the join, so the join sees each distinct
+    value once per day however many rows carry it.
+    """
+    spec = load_field_spec(spark, root)
+    fields = spec.active
+    train = read_table(spark, root, "sample_train").where(C.valid_key(KEY))
+    vocab = train.select(C.serving_day_of_sample_pt(F.col("pt")).alias("d"), F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("field"), C.normalize_category(F.col(f"`{f.name}`")).alias("value"))
+        for f in fields]))).distinct().withColumn("_known", F.lit(True))
+    served = read_table(spark, root, "serve_log").select(F.col("pt").alias("d"), F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("field"), C.normalize_category(F.col(f"`{f.name}`")).alias("value"))
+        for f in fields])))
+    counts = served.groupBy("d", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+    joined = counts.join(vocab, ["d", "field", "value"], "left")
+    out = joined.groupBy("d", "field").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when((F.col("_known").isNull()) & (F.col("value") != "null"), F.col("n")).otherwise(0)).alias(
+            "unseen_rows"),
+        F.count_if(F.col("_known").isNull() & (F.col("value") != "null")).alias("unseen_values"))
+    return out.select(F.col("d").alias("sample_date"), "field", F.col("rows").cast("long"),
+                      F.col("unseen_rows").cast("long"), F.col("unseen_values").cast("long"),
+                      F.try_divide(F.col("unseen_rows"), F.col("rows")).alias("unseen_rate"))

@@ -58,3 +58,16 @@ def test_report_sink_replaces_and_expires(spark, data_dir):
     assert len(first) == 21 and first == _rows(again)
     assert S.list_partitions(spark, out, "pt") == ["2026-11-02"]
     assert again.where(F.col("pre_ctr_section") == "total").count() == 1
+
+
+def test_served_unseen_by_day_agrees_with_day_coverage(spark, data_dir):
+    from ctrflow.plans import encoding
+
+    root = f"{data_dir.rstrip('/')}/sf0.01"
+    by_day = {r.field: r for r in encoding.served_unseen_by_day(spark, root)
+              .where(F.col("sample_date") == "20261101").collect()}
+    cov = {r.field: r for r in encoding.vocabulary_coverage(spark, root, run_date="2026-11-02")
+           .where(F.col("source") == "served").collect()}
+    assert set(by_day) == set(cov) and len(cov) == 51
+    for f, r in cov.items():
+        assert (by_day[f].rows, by_day[f].unseen_rows) == (r.rows, r.unseen_rows)
