@@ -220,27 +220,39 @@ def _config(params: dict[str, str], seed: int) -> DF.TrainConfig:
 
 
 def coordinate_search_frame(spark: SparkSession, tr: DataFrame, va: DataFrame, V: int, Fn: int,
-                            seed: int = 42, stages=SEARCH_STAGES) -> DataFrame:
-    """Tunes one parameter at a time by best validation AUC, carrying each stage's winner forward."""
+                            seed: int = 42, stages=SEARCH_STAGES, parallelism: int = 4) -> DataFrame:
+    """Tunes one parameter at a time by best validation AUC, carrying each stage's winner forward.
+
+    The candidates of a stage do not depend on each other, so up to `parallelism`
+    of them are fitted at once as concurrent Spark jobs; each trial is seeded, so
+    the ledger does not depend on the order in which trials finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     current = dict(SEARCH_START)
     va = va.persist()
     # Training rows are read, labelled and sharded once for all trials.
     prepared = DF.prepare_rows(spark, tr, _config(current, seed))
     ledger, trial = [], 0
     try:
-        for stage, (name, candidates) in enumerate(stages, start=1):
-            results = []
-            for value in candidates:
-                trial += 1
-                params = dict(current, **{name: str(value)})
-                res = DF.train(spark, tr, V, Fn, _config(params, seed), valid_rows=va, prepared=prepared)
-                results.append((trial, str(value), params, res.best_auc))
-            finite = [r for r in results if r[3] is not None]
-            winner = max(finite, key=lambda r: (r[3], -r[0]))[0] if finite else results[0][0]
-            for t, value, params, auc in results:
-                ledger.append((t, stage, name, value, params, auc, t == winner))
-                if t == winner:
-                    current[name] = value
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for stage, (name, candidates) in enumerate(stages, start=1):
+                trials = []
+                for value in candidates:
+                    trial += 1
+                    trials.append((trial, str(value), dict(current, **{name: str(value)})))
+
+                def fit(t):
+                    return DF.train(spark, tr, V, Fn, _config(t[2], seed), valid_rows=va, prepared=prepared).best_auc
+
+                aucs = list(pool.map(fit, trials))
+                results = [(t, value, params, auc) for (t, value, params), auc in zip(trials, aucs)]
+                finite = [r for r in results if r[3] is not None]
+                winner = max(finite, key=lambda r: (r[3], -r[0]))[0] if finite else results[0][0]
+                for t, value, params, auc in results:
+                    ledger.append((t, stage, name, value, params, auc, t == winner))
+                    if t == winner:
+                        current[name] = value
     finally:
         prepared[0].unpersist()
         va.unpersist()
