@@ -71,3 +71,26 @@ def test_served_unseen_by_day_agrees_with_day_coverage(spark, data_dir):
     assert set(by_day) == set(cov) and len(cov) == 51
     for f, r in cov.items():
         assert (by_day[f].rows, by_day[f].unseen_rows) == (r.rows, r.unseen_rows)
+
+
+def test_unsampled_daily_consistency_equals_the_all_rows_day(spark, data_dir):
+    from ctrflow.sources.tables import read_table
+
+    root = f"{data_dir.rstrip('/')}/sf0.01"
+    serve, test = read_table(spark, root, "serve_log"), read_table(spark, root, "sample_test")
+    full = feature_monitoring.consistency_frame(serve, test, "2026-11-02", n=None)
+    day = feature_monitoring.consistency_all_rows(spark, root).where(F.col("check_date") == "20261101")
+    assert _rows(full) == _rows(day.select(full.columns))
+    sampled = feature_monitoring.consistency_frame(serve, test, "2026-11-02", n=150).collect()
+    assert len(sampled) == 58 and all(r.sample_cnt <= 150 for r in sampled)
+
+
+def test_daily_report_scans_one_partition_per_side(spark, data_dir):
+    from ctrflow.sources.tables import read_table
+
+    root = f"{data_dir.rstrip('/')}/sf0.01"
+    serve, test = read_table(spark, root, "serve_log"), read_table(spark, root, "sample_test")
+    frame = model_monitoring.calibration_frame(serve, test, "2026-11-02")
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(pt,20261101)" in plan or "In(pt, [20261101])" in plan
+    assert "In(pt, [2026-11-02])" in plan or "EqualTo(pt,2026-11-02)" in plan
