@@ -49,7 +49,7 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     rel = con.sql(reference_sql(name))
 
     def key(r):
-        return tuple("" if x is None else f"{x:.6g}" if isinstance(x, float) else str(x) for x in r)
+        return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else "" if x is None else str(x)) for x in r)
 
     spark_rows = sorted((tuple(_norm(x) for x in r) for r in got.collect()), key=key)
     idx = [rel.columns.index(c) for c in cols]
