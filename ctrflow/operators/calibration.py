@@ -57,7 +57,8 @@ def bucket_rows(counts: DataFrame, by: Sequence[str], score: str = "p", groups:
     base = groups.select(*by) if groups is not None else counts.select(*by).distinct()
     grid = base.withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.lit(C.NUM_BUCKETS - 1))))
-    g = grid.join(bucket_stats(counts, by, score), [*by, "bucket"], "left").fillna(0, ["neg_cnt", "pos_cnt"])
+    g = M.join_groups(grid, bucket_stats(counts, by, score), [*by, "bucket"], "left").fillna(
+        0, ["neg_cnt", "pos_cnt"])
     upto = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*by)
     cum_pos = F.sum("pos_cnt").over(upto)
@@ -91,9 +92,9 @@ def summary_rows(counts: DataFrame, by: Sequence[str], score: str = "p", groups:
     loss = M.log_loss(counts, by, score).select(*by, "log_loss")
     if not by:
         raise ValueError("summary rows need at least one grouping column")
-    joined = totals.join(auc, by, "left").join(loss, by, "left")
+    joined = M.join_groups(M.join_groups(totals, auc, by, "left"), loss, by, "left")
     if groups is not None:
-        joined = groups.select(*by).join(joined, by, "left").fillna(0, ["neg_cnt", "pos_cnt"])
+        joined = M.join_groups(groups.select(*by), joined, by, "left").fillna(0, ["neg_cnt", "pos_cnt"])
     null_d = F.lit(None).cast("double")
     return joined.select(
         *by,

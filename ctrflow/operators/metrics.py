@@ -27,6 +27,17 @@ NUM_THRESHOLDS = 200
 THRESHOLD_EDGE = 1e-7
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins on group keys where NULL is a group of its own (NULL matches NULL)."""
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def score_counts(pairs: DataFrame, by: Sequence[str], score: str = "p", label: str = "y") -> DataFrame:
     """(by..., score, pos, neg) from labelled rows with a 0/1 label."""
     return pairs.groupBy(*by, score).agg(
@@ -51,7 +62,7 @@ def exact_auc(counts: DataFrame, by: Sequence[str], score: str = "p", ranges: in
         *by, "_rng", F.coalesce(F.sum("_rng_neg").over(before), F.lit(0)).alias("_neg_before")
     )
     within = Window.partitionBy(*by, "_rng").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = c.join(offsets, [*by, "_rng"]).withColumn(
+    ranked = join_groups(c, offsets, [*by, "_rng"]).withColumn(
         "_neg_below",
         (F.col("_neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0))).cast("double"),
     )
@@ -113,7 +124,7 @@ def thresholded_auc(counts: DataFrame, by: Sequence[str], score: str = "p") -> D
     hist = counts.withColumn("_m", thresholds_passed(F.col(score))).groupBy(*by, "_m").agg(
         F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
     grid = hist.select(*by).distinct().withColumn("_m", F.explode(F.sequence(F.lit(0), F.lit(NUM_THRESHOLDS))))
-    g = grid.join(hist, [*by, "_m"], "left").fillna(0, ["_pos", "_neg"])
+    g = join_groups(grid, hist, [*by, "_m"], "left").fillna(0, ["_pos", "_neg"])
     at_or_above = Window.partitionBy(*by).orderBy(F.col("_m").desc()).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*by)
     g = g.select(

@@ -87,7 +87,7 @@ def calibration_by_media(spark: SparkSession, root: str) -> DataFrame:
 
 def _auc_and_loss(counts: DataFrame, by: list[str]) -> DataFrame:
     loss = M.log_loss(counts, by)
-    return loss.join(M.exact_auc(counts, by), by, "left").select(
+    return M.join_groups(loss, M.exact_auc(counts, by), by, "left").select(
         *by, F.col("pairs").cast("long"), F.col("positives").cast("long"), "auc", "log_loss")
 
 
