@@ -133,12 +133,19 @@ def scored_pairs_frame(serve: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def scored_pairs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Every served probability with its label; written partitioned by sample_date."""
+    """Every served probability with its label; written partitioned by sample_date.
+
+    Partitions of the days in this input are replaced; the rows returned are
+    those days read back from the table.
+    """
     serve, test = _inputs(spark, root)
     out_root = out_root or S.output_root(spark, PAIR_TABLE)
     S.overwrite_partitions(scored_pairs_frame(serve, test), out_root, "sample_date")
+    # Serving days of this input: one value per partition of serve_log.
+    days = [r[0] for r in serve.select("pt").distinct().collect()]
     written = spark.read.parquet(out_root).withColumn("sample_date", F.col("sample_date").cast("string"))
-    return written.select("sample_date", KEY, "pre_ctr", "label", "bucket", "media_id", "position")
+    return written.where(F.col("sample_date").isin(days)).select(
+        "sample_date", KEY, "pre_ctr", "label", "bucket", "media_id", "position")
 
 
 def label_join_coverage(spark: SparkSession, root: str) -> DataFrame:
