@@ -17,6 +17,7 @@ micro-batch, so no row is lost or counted twice.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,15 @@ def _overwrite_sink(path: str):
     return sink
 
 
-def _folders(spark: SparkSession, name: str, checkpoint: str | None, out: str | None) -> tuple[str, str]:
-    base = S.output_root(spark, f"streams_{name}")
+def _folders(spark: SparkSession, name: str, root: str, checkpoint: str | None, out: str | None
+             ) -> tuple[str, str]:
+    """Default checkpoint and result folders of a stream over the tables under `root`.
+
+    They are keyed by the input folder, so a restart over the same input resumes
+    while a stream over other input starts its own state.
+    """
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    base = S.output_root(spark, f"streams_{name}_{source}")
     return checkpoint or f"{base}/checkpoint", out or f"{base}/result"
 
 
@@ -69,7 +77,7 @@ def _folders(spark: SparkSession, name: str, checkpoint: str | None, out: str |
 def missing_rate_stream(spark: SparkSession, root: str, checkpoint: str | None = None,
                         out: str | None = None) -> DataFrame:
     """Running missing rates of access-log identifiers per day and model type."""
-    checkpoint, out = _folders(spark, "missing_rate", checkpoint, out)
+    checkpoint, out = _folders(spark, "missing_rate", root, checkpoint, out)
     s = stream_table(spark, root, "access_log")
     agg = s.groupBy("pt", "model_type").agg(
         F.count(F.lit(1)).alias("total"),
@@ -87,7 +95,7 @@ def missing_rate_stream(spark: SparkSession, root: str, checkpoint: str | None =
 def served_score_histogram_stream(spark: SparkSession, root: str, checkpoint: str | None = None,
                                   out: str | None = None) -> DataFrame:
     """Live histogram of served probabilities per serving day and bucket (NULL bucket: unscored)."""
-    checkpoint, out = _folders(spark, "score_histogram", checkpoint, out)
+    checkpoint, out = _folders(spark, "score_histogram", root, checkpoint, out)
     s = stream_table(spark, root, "serve_log")
     p = C.parse_score(F.col("pre_ctr"))
     agg = s.select("pt", p.alias("p")).groupBy("pt", C.score_bucket(F.col("p")).alias("bucket")).agg(
@@ -100,7 +108,7 @@ def served_score_histogram_stream(spark: SparkSession, root: str, checkpoint: st
 def vocabulary_stream(spark: SparkSession, root: str, checkpoint: str | None = None,
                       out: str | None = None) -> DataFrame:
     """Normalized values of every model field with the first day each appeared and its row count."""
-    checkpoint, out = _folders(spark, "vocabulary", checkpoint, out)
+    checkpoint, out = _folders(spark, "vocabulary", root, checkpoint, out)
     spec = load_field_spec(spark, root)
     s = stream_table(spark, root, "sample_train").where(C.valid_key(KEY))
     long = s.select("pt", F.inline(F.array(*[
@@ -136,7 +144,7 @@ def _landed(spark: SparkSession, landing: str) -> DataFrame | None:
 def _two_stream_report(spark: SparkSession, root: str, name: str, serve_cols, test_cols,
                        build: Callable[[DataFrame, DataFrame, list[str]], DataFrame], day_col: str,
                        checkpoint: str | None, out: str | None) -> DataFrame:
-    checkpoint, out = _folders(spark, name, checkpoint, out)
+    checkpoint, out = _folders(spark, name, root, checkpoint, out)
     land_serve, land_test = f"{out}_landing/serve", f"{out}_landing/test"
 
     def refresh(days: list[str]) -> None:
