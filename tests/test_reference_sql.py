@@ -22,6 +22,8 @@ def job(name):
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(sorted(v.items()))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "isoformat"):
