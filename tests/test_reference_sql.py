@@ -6,12 +6,12 @@ import os
 import duckdb
 import pytest
 
-from ctrflow.plans import encoding, feature_monitoring, model_monitoring, ranking, search_logs
+from ctrflow.plans import encoding, feature_monitoring, model_monitoring, ranking, search_logs, upkeep
 from ctrflow.plans.reference_sql import reference_sql, reference_sql_names
 
 TABLES = ["field_spec", "serve_log", "sample_train", "sample_test", "access_log", "sample_tsv", "fs_listing",
           "train_log"]
-MODULES = [model_monitoring, feature_monitoring, ranking, encoding, search_logs]
+MODULES = [model_monitoring, feature_monitoring, ranking, encoding, search_logs, upkeep]
 
 
 def job(name):
