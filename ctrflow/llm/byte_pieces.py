@@ -33,15 +33,20 @@ class ByteCoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[text] if _WIDE_GAP.search(text) else text.split(" ") for text in texts]
+    def encode_parts(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of single words, each with a space before it."""
+        new = [w for w in words if w not in self.parts]
         if self.chars_held > self.cached_chars:
             self.parts.clear()
-            self.chars_held = 0
-        new = list(set().union(*[s[1:] for s in split]).difference(self.parts))
-        self.parts.update(zip(new, self._encode([f" {p}" for p in new]), strict=True))
+            self.chars_held, new = 0, list(words)
+        self.parts.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
         self.chars_held += sum(map(len, new))
+        return list(map(self.parts.__getitem__, words))
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [[text] if _WIDE_GAP.search(text) else text.split(" ") for text in texts]
+        self.encode_parts(list(set().union(*[s[1:] for s in split])))
         heads = self._encode([s[0] for s in split])
         return [b"".join([head, *map(self.parts.__getitem__, s[1:])]) for head, s in zip(heads, split, strict=True)]
 
