@@ -44,7 +44,9 @@ def _race(key: Column, entrants: list[tuple[int, str, float, int]], parent: Colu
         uniform = (F.shiftrightunsigned(F.xxhash64(key, e["name"]), 11) + 0.5) / float(1 << 53)
         return F.struct((-F.log(uniform) / e["weight"]).alias("wait"), e["number"].alias("number"))
 
-    return F.array_min(F.transform(F.filter(table, lambda e: e["parent"] == parent), wait))["number"]
+    # The parent is bound to a variable; written into the filter itself, it would be drawn again for every entrant.
+    return F.transform(F.array(parent), lambda won: F.array_min(
+        F.transform(F.filter(table, lambda e: e["parent"] == won), wait))["number"])[0]
 
 
 def place(rows: DataFrame, key: str, tree: Tree, into: str) -> DataFrame:
