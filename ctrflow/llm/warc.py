@@ -241,7 +241,7 @@ def read_archives(archives: DataFrame, scheme: str = "file") -> DataFrame:
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("archive").repartition("archive").mapInArrow(read, RECORD_SCHEMA)
+    return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
