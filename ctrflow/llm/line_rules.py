@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrflow.llm.tables import read_table
+from ctrflow.llm.tables import kept, read_table
 
 SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture; a short line holding one is boilerplate.
@@ -85,12 +85,14 @@ def apply_line_rules(docs: DataFrame, text: str = "text", max_lost_percent: int
 
 def keep_clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with failing lines taken out of `text` and `n_chars` counted anew."""
-    passed = apply_line_rules(docs).where("kept")
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
-    return passed.select(*[
-        changed[f.name].cast(f.dataType).alias(f.name) if f.name in changed else F.col(f"doc.`{f.name}`")
+    row = F.struct(*[
+        changed[f.name].cast(f.dataType).alias(f.name) if f.name in changed else F.col(f"doc.`{f.name}`").alias(f.name)
         for f in docs.schema.fields
     ])
+    # Stored before the filter: Spark would move the filter down and write every measure out again inside it.
+    judged = kept(docs.sparkSession, apply_line_rules(docs).select(row.alias("row"), "kept"), "judged-documents")
+    return judged.where("kept").select("row.*")
 
 
 def document_line_rules(spark: SparkSession, root: str) -> DataFrame:
