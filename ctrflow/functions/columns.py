@@ -47,8 +47,11 @@ def null_as_text(c: str | Column) -> Column:
 
 
 def normalize_category(c: str | Column) -> Column:
-    """Lower-cases a category; '' and NULL become 'null'. No trimming."""
-    low = F.lower(col_of(c).cast("string"))
+    """Lower-cases a category character by character; '' and NULL become 'null'. No trimming.
+
+    `lower` writes a capital sigma at a word's end in another way than elsewhere, so it goes first.
+    """
+    low = F.lower(F.translate(col_of(c).cast("string"), "Σ", "σ"))
     return F.coalesce(F.nullif(low, F.lit("")), F.lit("null"))
 
 

@@ -137,8 +137,8 @@ def thresholded_auc(counts: DataFrame, by: Sequence[str], score: str = "p") -> D
     # Threshold i is passed by scores with m > i, so its counts sit on grid row m = i + 1.
     g = g.where(F.col("_m") >= 1).select(
         *by, "_m", "_P", "_N",
-        (F.col("_tp") / F.col("_P")).alias("_tpr"),
-        (F.col("_fp") / F.col("_N")).alias("_fpr"),
+        F.try_divide("_tp", "_P").alias("_tpr"),
+        F.try_divide("_fp", "_N").alias("_fpr"),
     )
     nxt = Window.partitionBy(*by).orderBy("_m")
     g = g.select(

@@ -8,6 +8,8 @@ LibSVM text is written from that table, so the encoding runs once per job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ DEFAULT_MODEL_KEY = "deep_fm_ctr_v001"
 # past this many entries instead of overloading a single task.
 MAX_DOCUMENT_ENTRIES = 2_000_000
 
+log = logging.getLogger(__name__)
+
 
 def _run_date(spark: SparkSession, root: str, run_date: str | None) -> str:
     return run_date or D.latest_run_date_from_samples(read_table(spark, root, "sample_train"))
@@ -162,13 +166,15 @@ def read_libsvm(spark: SparkSession, root: str, run_date: str | None = None,
     """Encodes day D, reads its written LibSVM text back and returns the accepted lines.
 
     Lines without a numeric label or without exactly field_size pairs are
-    rejected; `libsvm_rejections` counts them per split.
+    rejected, and their number per split and reason is logged as a warning.
     """
     run_date = _run_date(spark, root, run_date)
     out_root = out_root or S.output_root(spark, ENCODED_TABLE)
     encoded_day(spark, root, run_date, out_root)
     field_size = len(load_field_spec(spark, root).active)
     parsed = read_written_libsvm(spark, out_root, run_date, field_size)
+    for r in libsvm_rejections(parsed).collect():
+        log.warning("split %s: %s lines rejected (%s)", r["split"], r["rejected"], r["reason"])
     return parsed.where(F.col("reason").isNull()).select("split", "label", "feat_ids", "feat_vals")
 
 

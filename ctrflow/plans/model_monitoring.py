@@ -55,6 +55,11 @@ def calibration_report(spark: SparkSession, root: str, run_date: str | None = No
     return S.read_partition(spark, out_root, "pt", keys["report_pt"]).drop("pt")
 
 
+def calibration_report_by_run_date(spark: SparkSession, root: str, run_date: str = "2026-10-28") -> DataFrame:
+    """The calibration report of a given run date, whatever the newest day is: for reruns and comparisons."""
+    return calibration_report(spark, root, run_date)
+
+
 def expire_report_partition(spark: SparkSession, table_root: str, run_date: str, days: int = 7,
                             catch_up: bool = False) -> list[str]:
     """Drops partition D-7 of a report table (or every one up to D-7 when catching up)."""
@@ -170,8 +175,8 @@ def label_join_coverage(spark: SparkSession, root: str) -> DataFrame:
     later = labelled_all.select(KEY, "pt_date").distinct()
     late = (
         served_only.join(later, KEY)
-        .where(F.col("pt_date") > F.date_add(C.parse_compact(F.col("d")), 1))
-        .select("d", KEY).distinct()
+        .groupBy("d", KEY).agg(F.min("pt_date").alias("first_pt"))
+        .where(F.col("first_pt") > F.date_add(C.parse_compact(F.col("d")), 1))
         .groupBy("d").agg(F.count("*").alias("late_labels"))
     )
     out = per_day.join(late, "d", "left").fillna(0, ["late_labels"])

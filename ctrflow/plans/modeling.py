@@ -285,8 +285,11 @@ def training_batches(spark: SparkSession, root: str, run_date: str | None = None
 
 def daily_training(spark: SparkSession, root: str, run_date: str | None = None,
                    cfg: DF.TrainConfig | None = None) -> DataFrame:
-    """The daily chain: vocabulary, encode, size, train, evaluate, export, then publish;
-    stops at the first failing step. Returns one row per step that ran."""
+    """The daily chain: vocabulary, encode, size, train, evaluate, export, then publish.
+
+    Stops at the first failing step and raises, naming the step, so a scheduler
+    sees the failure. Returns one row per step.
+    """
     run_date = _day(spark, root, run_date)
     cfg = cfg or DF.TrainConfig()
     steps: list[tuple[str, str, float, str]] = []
@@ -335,9 +338,8 @@ def daily_training(spark: SparkSession, root: str, run_date: str | None = None,
         try:
             detail = fn()
             steps.append((name, "ok", time.time() - t0, detail))
-        except Exception as exc:  # the chain stops at the first failure and reports it
-            steps.append((name, "failed", time.time() - t0, f"{type(exc).__name__}: {exc}"[:500]))
-            break
+        except Exception as exc:
+            raise RuntimeError(f"daily training stopped at step {name!r}, after {[s[0] for s in steps]}") from exc
     return spark.createDataFrame(steps, "step string, status string, seconds double, detail string")
 
 

@@ -6,7 +6,7 @@ regexp_extract_all and exploded, so every log is processed on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctrflow.functions import columns as C
@@ -27,6 +27,28 @@ def extract_metric(spark: SparkSession, root: str) -> DataFrame:
     return metric_matches(read_table(spark, root, "train_log"))
 
 
+def training_log_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Validation AUC and loss by global step of every search trial, one curve per start of the trial.
+
+    NULL where a line gives no finite number. Lines of one log are counted
+    together; a log is one trial's output, so no group grows with the corpus.
+    """
+    line, path = F.col("line"), F.col("log_path")
+    above = Window.partitionBy("log_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    runs = read_table(spark, root, "train_log").withColumn(
+        "run", F.coalesce(F.sum(line.contains(" start trial=").cast("int")).over(above), F.lit(0)).cast("int"))
+
+    def number(pattern: str) -> Column:
+        return C.parse_score(F.nullif(F.regexp_extract(line, pattern, 1), F.lit("")))
+
+    return runs.where(line.rlike(r"global_step = \d") & line.rlike("auc = [^,]*,")).select(
+        "log_path", F.col("line_no").cast("int").alias("line_no"),
+        F.regexp_extract(path, r"stage(\d+)_trial\d+\.log$", 1).try_cast("int").alias("stage"),
+        F.regexp_extract(path, r"stage\d+_trial(\d+)\.log$", 1).try_cast("int").alias("trial"), "run",
+        F.regexp_extract(line, r"global_step = (\d+)", 1).cast("long").alias("global_step"),
+        number("auc = ([^,]*),").alias("auc"), number("loss = ([^,]*)").alias("loss"))
+
+
 def trial_ledger_frame(logs: DataFrame) -> DataFrame:
     is_start = F.col("line").contains(" start trial=")
     params_text = F.trim(F.regexp_extract(F.col("line"), r"params:(.*)$", 1))

@@ -96,6 +96,7 @@ def missing_report_days(spark: SparkSession, root: str, run_date: str | None = N
     parts = _report_partitions(listing, report_root)
     run_date = run_date or newest_listed_day(L.partition_folders(listing))
     spans = parts.groupBy("report").agg(F.min("day").alias("first"))
+    spans = spans.where(F.col("first") <= F.lit(D.to_date(run_date)))
     calendar = spans.select("report", F.explode(F.sequence(F.col("first"), F.lit(D.to_date(run_date)))).alias("day"))
     missing = calendar.join(parts.select("report", "day"), ["report", "day"], "left_anti")
     return missing.select("report", F.date_format("day", "yyyy-MM-dd").alias("pt"))
