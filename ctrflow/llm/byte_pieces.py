@@ -21,7 +21,7 @@ class ByteCoder:
     encoded in one piece.
     """
 
-    def __init__(self, path: str, cached_chars: int = 8_000_000) -> None:
+    def __init__(self, path: str, cached_chars: int = 3_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         from tokenizers import Tokenizer
 

@@ -33,7 +33,7 @@ class PieceCoder:
     put before the text, extra spaces kept) and fall back to bytes.
     """
 
-    def __init__(self, path: str, cached_chars: int = 8_000_000) -> None:
+    def __init__(self, path: str, cached_chars: int = 3_000_000) -> None:
         from sentencepiece import sentencepiece_model_pb2 as pb
 
         model = pb.ModelProto()
