@@ -1,54 +1,58 @@
-"""Byte-level BPE ids of whole texts, with each space-separated part encoded once."""
+"""Byte-level BPE ids of whole texts, from the vocabulary in a tokenizer file."""
 
 from __future__ import annotations
 
-import os
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 
-#: A space with white space on both sides: there a token can reach across the space.
-_WIDE_GAP = re.compile(r"\s \s")
+#: How byte-level BPE splits text before merging: contractions, letters, digits, other signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The splitting pattern needs stack for every character of a white-space run; longer runs take the slower way.
+LONG_GAP = 10_000
 
 
 class ByteCoder:
-    """Encodes with the tokenizer file `path`, special tokens in texts taken as ordinary text.
+    """Encodes with the byte-level BPE tokenizer in `path`, special tokens in texts taken as ordinary text.
 
-    The tokenizer never joins a word to the space after it, so a text can be cut
-    before each single space and the parts looked up. Texts with wider gaps are
-    encoded in one piece.
+    The ids are those of the `tokenizers` library; merging runs in `tiktoken`,
+    which needs a sixth of its time. Only texts with very long runs of white
+    space go through `tokenizers` itself.
     """
 
-    def __init__(self, path: str, cached_chars: int = 3_000_000) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes] = {}
-        self.cached_chars, self.chars_held = cached_chars, 0
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_parts(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of single words, each with a space before it."""
-        new = [w for w in words if w not in self.parts]
-        if self.chars_held > self.cached_chars:
-            self.parts.clear()
-            self.chars_held, new = 0, list(words)
-        self.parts.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        self.chars_held += sum(map(len, new))
-        return list(map(self.parts.__getitem__, words))
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def __init__(self, path: str) -> None:
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            rules = json.load(f)
+        vocabulary, special = rules["model"]["vocab"], {t["content"] for t in rules["added_tokens"]}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in rules["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the vocabulary aren't in the order of its merges")
+        # Visible Latin-1 characters stand for their own byte, and characters from 256 on for the other bytes in turn.
+        visible = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0)]
+        hidden = [b for b in range(256) if b not in visible]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+        self.path, self.size = path, max(vocabulary.values()) + 1
+        self.merger = tiktoken.Encoding("byte pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.long_gap = re.compile(rf"\s{{{LONG_GAP}}}")
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[text] if _WIDE_GAP.search(text) else text.split(" ") for text in texts]
-        self.encode_parts(list(set().union(*[s[1:] for s in split])))
-        heads = self._encode([s[0] for s in split])
-        return [b"".join([head, *map(self.parts.__getitem__, s[1:])]) for head, s in zip(heads, split, strict=True)]
+        return [self._ids(text).astype("<u4", copy=False).tobytes() for text in texts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        if len(text) >= LONG_GAP and self.long_gap.search(text):
+            from tokenizers import Tokenizer
+
+            whole = Tokenizer.from_file(self.path)
+            whole.encode_special_tokens = True
+            return np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return self.merger.encode_to_numpy(text, disallowed_special=())
 
 
 @lru_cache(maxsize=2)
