@@ -37,7 +37,9 @@ class ByteCoder:
         hidden = [b for b in range(256) if b not in visible]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
-        self.path, self.size = path, max(vocabulary.values()) + 1
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for t, i in ranks.items() if t.startswith(b" ")]] = True
+        self.path, self.size = path, len(self.opens)
         self.merger = tiktoken.Encoding("byte pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.long_gap = re.compile(rf"\s{{{LONG_GAP}}}")
 
@@ -45,6 +47,20 @@ class ByteCoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         return [self._ids(text).astype("<u4", copy=False).tobytes() for text in texts]
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of single words without spaces, each with a space before it: flat, and how many each word has."""
+        plain = np.fromiter(map(str.isprintable, words), dtype=bool, count=len(words))
+        # In printable words only the spaces between them are white space, and each opens a piece of its own.
+        joined = "".join([f" {w}" for w, p in zip(words, plain, strict=True) if p])
+        ids = [self._ids(joined), *[self._ids(f" {w}") for w, p in zip(words, plain, strict=True) if not p]]
+        starts = np.flatnonzero(self.opens[ids[0]])
+        lengths = np.zeros(len(words), dtype=np.int64)
+        lengths[plain], lengths[~plain] = np.diff(starts, append=len(ids[0])), [len(x) for x in ids[1:]]
+        # Back to the order of the words.
+        order = np.argsort(np.repeat(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]),
+                                     np.concatenate([lengths[plain], lengths[~plain]])), kind="stable")
+        return np.concatenate(ids)[order], lengths
+
     def _ids(self, text: str) -> np.ndarray:
         if len(text) >= LONG_GAP and self.long_gap.search(text):
             from tokenizers import Tokenizer

@@ -89,7 +89,12 @@ def test_byte_pieces_equal_the_library(texts):
     mixed = ["".join(random.choice(list("ab '\ns1.é中\u3000\x85\u200b"), 30)) for _ in range(300)]
     tried = [*[t or "" for t in texts], *mixed, " " * 30_000 + "x", "\n " * 20_000, "a" * 50_000, "<|endoftext|> it's"]
     expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(tried, add_special_tokens=False)]
-    assert byte_pieces.ByteCoder(BYTE_BPE).encode(tried) == expected
+    coder = byte_pieces.ByteCoder(BYTE_BPE)
+    assert coder.encode(tried) == expected
+    single = [w for t in tried for w in re.split("[ \\t-\\r]+", t) if w]
+    ids, lengths = coder.encode_words(single)
+    assert [x.tobytes() for x in np.split(ids, np.cumsum(lengths)[:-1])] == coder.encode(f" {w}" for w in single)
+    assert [len(x) for x in coder.encode_words([])] == [0, 0]
 
 
 def test_chat_masks_cover_the_assistant_texts_exactly(spark):
