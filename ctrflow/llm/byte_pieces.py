@@ -21,9 +21,12 @@ class ByteCoder:
     The ids are those of the `tokenizers` library; merging runs in `tiktoken`,
     which needs a sixth of its time. Only texts with very long runs of white
     space go through `tokenizers` itself.
+
+    `marks` are further special tokens, with the ids after the tokenizer's own.
+    Texts may hold them as such, but then none of the tokenizer's special tokens.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, marks: tuple[str, ...] = ()) -> None:
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
@@ -40,7 +43,12 @@ class ByteCoder:
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for t, i in ranks.items() if t.startswith(b" ")]] = True
         self.path, self.size = path, len(self.opens)
-        self.merger = tiktoken.Encoding("byte pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        first = 1 + max([*vocabulary.values(), *[t["id"] for t in rules["added_tokens"]]])
+        self.marks = {m: first + i for i, m in enumerate(marks)}
+        self.widths = np.zeros(first + len(marks), dtype=np.int32)
+        for piece, i in [*ranks.items(), *[(m.encode(), i) for m, i in self.marks.items()]]:
+            self.widths[i] = len(piece)
+        self.merger = tiktoken.Encoding("byte pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.marks)
         self.long_gap = re.compile(rf"\s{{{LONG_GAP}}}")
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
@@ -61,17 +69,25 @@ class ByteCoder:
                                      np.concatenate([lengths[plain], lengths[~plain]])), kind="stable")
         return np.concatenate(ids)[order], lengths
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of a text, and where each starts and ends in it; a character cut by pieces belongs to all of them."""
+        ids = self._ids(text)
+        ends = np.cumsum(self.widths[ids])
+        character = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80, dtype=np.int32)
+        return ids.astype(np.int32), character[ends - self.widths[ids]] - 1, character[ends - 1]
+
     def _ids(self, text: str) -> np.ndarray:
         if len(text) >= LONG_GAP and self.long_gap.search(text):
             from tokenizers import Tokenizer
 
             whole = Tokenizer.from_file(self.path)
-            whole.encode_special_tokens = True
+            whole.encode_special_tokens = not self.marks
+            whole.add_special_tokens(list(self.marks))
             return np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return self.merger.encode_to_numpy(text, disallowed_special=())
+        return self.merger.encode_to_numpy(text, allowed_special=set(self.marks), disallowed_special=())
 
 
 @lru_cache(maxsize=2)
-def byte_coder(path: str) -> ByteCoder:
+def byte_coder(path: str, marks: tuple[str, ...] = ()) -> ByteCoder:
     """One coder per Python worker, kept between tasks."""
-    return ByteCoder(path)
+    return ByteCoder(path, marks)

@@ -13,12 +13,13 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ctrflow.llm.byte_pieces import byte_coder
+
 START, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>", re.DOTALL)
 
@@ -67,16 +68,6 @@ def masked_text(formatted: str, mask: np.ndarray, starts: np.ndarray, ends: np.n
     return [unescape(formatted[starts[a]:ends[b - 1]]) for a, b in edges.reshape(-1, 2)]
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    t = Tokenizer.from_file(path)
-    t.add_special_tokens([START, TEXT, END])
-    return t
-
-
 def _by_conversation(batches: Iterator[pa.RecordBatch], segment_chars: int) -> Iterator[tuple[int | None, int, list]]:
     """(conv_id, segment, turns) from rows sorted by conversation; a very long one comes in several segments."""
     now, segment, turns, size, first = None, 0, [], 0, True
@@ -102,18 +93,17 @@ def format_conversations(rows: DataFrame, tokenizer: str, segment_chars: int = 4
     holds more than that; marks are special tokens, so the tokens are the same.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer)
+        encoder = byte_coder(tokenizer, (START, TEXT, END))
         schema = pa.schema([("conv_id", pa.int64()), ("segment", pa.int32()), ("n_turns", pa.int32()),
                             ("formatted", pa.string()), ("ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_())),
                             ("token_starts", pa.list_(pa.int32())), ("token_ends", pa.list_(pa.int32()))])
         out, size = [], 0
         for conv, segment, turns in _by_conversation(batches, segment_chars):
             text, span_starts, span_ends = render(turns)
-            code = encoder.encode(text, add_special_tokens=False)
-            offsets = np.array(code.offsets, dtype=np.int64).reshape(-1, 2)
-            mask = mask_tokens(offsets[:, 0], offsets[:, 1], span_starts, span_ends)
-            out.append({"conv_id": conv, "segment": segment, "n_turns": len(turns), "formatted": text, "ids": code.ids,
-                        "loss_mask": mask, "token_starts": offsets[:, 0], "token_ends": offsets[:, 1]})
+            ids, starts, ends = encoder.encode_with_offsets(text)
+            mask = mask_tokens(starts, ends, span_starts, span_ends)
+            out.append({"conv_id": conv, "segment": segment, "n_turns": len(turns), "formatted": text, "ids": ids,
+                        "loss_mask": mask, "token_starts": starts, "token_ends": ends})
             size += len(text)
             if size > 1_000_000:
                 yield pa.RecordBatch.from_pylist(out, schema)

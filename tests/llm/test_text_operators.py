@@ -91,6 +91,13 @@ def test_byte_pieces_equal_the_library(texts):
     expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(tried, add_special_tokens=False)]
     coder = byte_pieces.ByteCoder(BYTE_BPE)
     assert coder.encode(tried) == expected
+    marked = byte_pieces.ByteCoder(BYTE_BPE, ("<|im_start|>",))
+    library.add_special_tokens(["<|im_start|>"])
+    library.encode_special_tokens = False
+    for text in [f"{t}<|im_start|>{t[:50]}" for t in tried[:-1]]:
+        ids, starts, ends = marked.encode_with_offsets(text)
+        code = library.encode(text, add_special_tokens=False)
+        assert ids.tolist() == code.ids and list(zip(starts.tolist(), ends.tolist(), strict=True)) == code.offsets
     single = [w for t in tried for w in re.split("[ \\t-\\r]+", t) if w]
     ids, lengths = coder.encode_words(single)
     assert [x.tobytes() for x in np.split(ids, np.cumsum(lengths)[:-1])] == coder.encode(f" {w}" for w in single)
