@@ -103,11 +103,6 @@ def compact_day(d: str | Column) -> Column:
     return F.date_format(col_of(d), "yyyyMMdd")
 
 
-def dashed_day(d: str | Column) -> Column:
-    """A date as 'yyyy-MM-dd'."""
-    return F.date_format(col_of(d), "yyyy-MM-dd")
-
-
 def parse_compact(c: str | Column) -> Column:
     """'yyyyMMdd' text to a date; NULL when unparsable."""
     return F.to_date(F.try_to_timestamp(col_of(c), F.lit("yyyyMMdd")))

@@ -26,9 +26,6 @@ DOC_TABLE = "vocabulary_documents"
 ENCODED_TABLE = "encoded_samples"
 LIBSVM_ROOT = "libsvm"
 DEFAULT_MODEL_KEY = "deep_fm_ctr_v001"
-# A serving document holds the whole vocabulary in one row; refuse to build one
-# past this many entries instead of overloading a single task.
-MAX_DOCUMENT_ENTRIES = 2_000_000
 
 log = logging.getLogger(__name__)
 
@@ -71,10 +68,10 @@ def vocabulary_size(spark: SparkSession, root: str, run_date: str | None = None)
 # -- serving documents -----------------------------------------------------------------
 
 def serving_documents(vocab: DataFrame, spec: FieldSpec, run_date: str, model_key: str) -> DataFrame:
-    """The dated and the 'last' serving document of a vocabulary."""
-    size = vocab.count()
-    if size > MAX_DOCUMENT_ENTRIES:
-        raise ValueError(f"vocabulary of {size} entries is too large for one serving document")
+    """The dated and the 'last' serving document of a vocabulary.
+
+    Serving loads a document as one map, so each holds the whole vocabulary in one row.
+    """
     codes = [f.code for f in spec.active]
     entry = F.struct(C.escape_key(F.col("feature_key")).alias("k"), F.col("feature_id").alias("v"))
     doc = vocab.agg(

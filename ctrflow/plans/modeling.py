@@ -120,9 +120,15 @@ def export_model(spark: SparkSession, root: str, run_date: str | None = None,
     return store_model(spark, table, [f.code for f in spec.active], D.compact(run_date), out_root)
 
 
-def dump_model_weights(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Every scalar of the day's exported model as (tensor, row, col, value)."""
-    model = export_model(spark, root, run_date)
+def dump_model_weights(spark: SparkSession, root: str, run_date: str | None = None,
+                       out_root: str | None = None) -> DataFrame:
+    """Every scalar of the day's exported model as (tensor, row, col, value).
+
+    Reads the day's export as it is; only a day without one gets the stand-in model.
+    """
+    run_date, out_root = _day(spark, root, run_date), out_root or S.output_root(spark, MODEL_TABLE)
+    path = S.partition_path(out_root, "version", D.compact(run_date))
+    model = spark.read.parquet(path) if S.path_exists(spark, path) else export_model(spark, root, run_date, out_root)
     return model.select("tensor", "row", F.posexplode("vals").alias("col", "value")).select(
         "tensor", "row", F.col("col").cast("int"), "value")
 

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPLIT_TAGS = {"train": "tr", "test": "va"}
-
 
 def parse_lines(lines: DataFrame, columns: Sequence[str], label_values: Sequence[str] = ("0", "1"),
                 line_col: str = "line", sep: str = "\t") -> DataFrame:

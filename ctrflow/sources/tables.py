@@ -59,12 +59,6 @@ class FieldSpec:
     def names(self) -> list[str]:
         return [f.name for f in self.by_table]
 
-    def code_of(self, name: str) -> str:
-        for f in self.fields:
-            if f.name == name:
-                return f.code
-        raise KeyError(name)
-
 
 def load_field_spec(spark: SparkSession, root: str) -> FieldSpec:
     rows = (
@@ -83,15 +77,6 @@ def load_field_spec(spark: SparkSession, root: str) -> FieldSpec:
     )
 
 
-def field_spec_frame(spec: FieldSpec, spark: SparkSession, active_only: bool = False) -> DataFrame:
-    """The specification as a small DataFrame (list_pos, field, code, table_pos)."""
-    fields = spec.active if active_only else spec.by_table
-    return spark.createDataFrame(
-        [(f.list_pos, f.name, f.code, f.table_pos) for f in fields],
-        "list_pos int, field string, code string, table_pos int",
-    )
-
-
 def sample_tables(spark: SparkSession, root: str) -> DataFrame:
     """Train and test samples in one frame with a `split` column ('train' / 'test')."""
     train = read_table(spark, root, "sample_train").withColumn("split", F.lit("train"))

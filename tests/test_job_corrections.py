@@ -1,8 +1,11 @@
 """Edge cases of the daily jobs: one class only, capital sigma, early run dates, restarted trials."""
 
+import numpy as np
+
 from ctrflow.functions import columns as C
+from ctrflow.models import network
 from ctrflow.operators import metrics as M
-from ctrflow.plans import search_logs
+from ctrflow.plans import modeling, search_logs
 
 
 def test_thresholded_auc_is_null_when_a_class_is_absent(spark):
@@ -26,3 +29,18 @@ def test_training_curves_keep_restarts_apart(spark, tmp_path):
         .write.parquet(f"{tmp_path}/train_log.parquet")
     got = [tuple(r)[1:] for r in search_logs.training_log_curve(spark, str(tmp_path)).orderBy("line_no").collect()]
     assert got == [(2, 2, 7, 1, 10, 0.5, 0.3), (5, 2, 7, 2, 10, None, 0.25)]
+
+
+def test_weight_listing_leaves_the_exported_model_as_it_is(spark, data_dir, tmp_path):
+    root = str(tmp_path)
+    trained = spark.createDataFrame([("w", 0, [0.5, 0.25])], "tensor string, row long, vals array<float>")
+    trained.write.parquet(f"{root}/version=20261102")
+    for _ in range(2):
+        got = modeling.dump_model_weights(spark, f"{data_dir}/sf0.001", "2026-11-02", root).collect()
+        assert sorted(map(tuple, got)) == [("w", 0, 0, 0.5), ("w", 0, 1, 0.25)]
+
+
+def test_adagrad_leaves_unused_weights_alone_at_any_step():
+    weights, past = np.ones(2), np.zeros(2)
+    network._update(weights, np.zeros(2), past, np.array([0.0, 2.0]), 0.1, "adagrad", 5)
+    assert np.allclose(weights, [1.0, 0.9])
