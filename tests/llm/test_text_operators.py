@@ -220,6 +220,17 @@ def test_attention_model_learns_and_its_probabilities_add_up(docs, texts):
     assert np.isclose((1 / (1 + np.exp(-model.odds(state, every)[2]))).prod(1).sum(), 1, atol=1e-3)
 
 
+def test_attention_training_takes_every_window_of_the_training_documents(spark):
+    """Most subwords of these made-up words occur in a single window, so each window must be learnt from to move all."""
+    random = np.random.default_rng(7)
+    rows = [(i, " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(150)), i == 3) for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(2).cache()
+    blocks = attention_lm.store_blocks(table, BYTE_BPE).cache()
+    alphabet = attention_lm.Alphabet.of(attention_lm.count_pieces(blocks, byte_pieces.byte_coder(BYTE_BPE).size), 3)
+    moved = (attention_lm.train(blocks, alphabet).direct != attention_lm.Model.start(alphabet.counts).direct).any(1)
+    assert (moved == (alphabet.counts > 0)).all()
+
+
 def test_attention_scores_every_document_and_the_base_equals_brute_force(docs, texts):
     split = docs.withColumn("held_out", quality_fm.F.col("doc_id") % 7 == 2)
     counts, known = Counter(), {}
