@@ -231,6 +231,18 @@ def test_attention_training_takes_every_window_of_the_training_documents(spark):
     assert (moved == (alphabet.counts > 0)).all()
 
 
+def test_every_subword_of_the_training_text_has_its_own_symbol():
+    for seen in (10, 4_094, 4_095, 50_000):
+        ids = np.zeros(50_257, dtype=np.int64)
+        ids[-seen:] = 3
+        alphabet = attention_lm.Alphabet.of(ids, 5)
+        assert len(set(alphabet.symbol[-seen:]) - {0, 1}) == seen
+        model = attention_lm.Model.start(alphabet.counts)
+        x, scored, y, used, _ = attention_lm.windows(alphabet.symbol[-40:], np.array([40]))
+        model.learn(x, scored, y, used, model.filled(np.full(model.flat().size, 1e-8)))
+        assert np.isfinite(model.log_probability(x, scored, y)).all()
+
+
 def test_attention_scores_every_document_and_the_base_equals_brute_force(docs, texts):
     split = docs.withColumn("held_out", quality_fm.F.col("doc_id") % 7 == 2)
     counts, known = Counter(), {}
