@@ -252,10 +252,21 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Drops every document that has a near duplicate with a smaller doc_id in its component."""
-    found = link_documents(docs, width, percent)
-    dropped = kept(docs.sparkSession, found.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return only_in(docs, dropped, "doc_id", "left_anti")
+    """Keeps one row of each group of near duplicates: that with the smallest doc_id, a NULL one only if all are.
+
+    Rows are told apart by a key of their own, so repeated, shared and NULL
+    doc_ids neither save a copy nor cost a text without one. Texts without words
+    have no near duplicates and all stay.
+    """
+    spark = docs.sparkSession
+    rows = kept(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    found = link_documents(rows.select(F.col("row_key").alias("doc_id"), "text"), width, percent)
+    groups = kept(spark, found.select(F.col("doc_id").alias("row_key"), "component_id").join(
+        rows.select("row_key", "doc_id"), "row_key"), "duplicate-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = groups.groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    dropped = kept(spark, groups.select("row_key").join(first, "row_key", "left_anti"), "near-duplicates")
+    return only_in(rows, dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def document_links(spark: SparkSession, root: str) -> DataFrame:

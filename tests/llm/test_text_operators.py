@@ -274,6 +274,16 @@ def test_links_equal_brute_force(docs, texts, width, percent):
         (i, len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_of_copies_stays_whatever_its_id(spark, texts):
+    a, b, c, d, e = texts[:5]
+    near = texts[12]  # slightly changed from a
+    rows = [(7, a), (7, a), (3, near), (3, b), (5, c), (5, c), (None, d), (None, d), (None, e), (9, e), (None, ""), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = overlap_join.keep_one_of_each(table)
+    assert found.columns == table.columns
+    assert Counter(map(tuple, found.collect())) == Counter([(3, near), (3, b), (5, c), (None, d), (9, e), (None, ""), (4, None)])
+
+
 def test_inverted_index_finds_what_brute_force_finds():
     random = np.random.default_rng(4)
     base = random.permutation(400)[:100]
