@@ -19,13 +19,16 @@ BOILERPLATE = (
     "all rights reserved|privacy policy|terms of (use|service)|cookie policy|accept cookies|enable javascript|"
     "subscribe to|sign in|log in|click here|read more|licensed under|released under"
 )
+#: Words from which a line without a sentence mark passes for one of a paragraph wrapped at a fixed width.
+WRAPPED_WORDS = 7
 SPACE = r"[\\x20\\x09-\\x0D]+"
 
 #: What a line must satisfy to stay. Blank lines stay: they carry no text.
 LINE_PASSES = f"""
     line -> trim(line) = '' OR (
-        -- punctuation: a sentence mark somewhere, and few symbols among the words
-        line rlike '[.!?:;…。！？]'
+        -- punctuation: a sentence mark somewhere, or words enough for a line inside a wrapped sentence
+        (line rlike '[.!?:;…。！？؟۔।॥။።]' OR size(split(trim(line), '{SPACE}')) >= {WRAPPED_WORDS})
+        -- and few symbols among the words
         AND 10 * (length(line) - length(translate(line, '{SYMBOLS}', ''))) <= size(split(line, '{SPACE}'))
         -- navigation: no row of separated links
         AND NOT line rlike '( [|»·>] .*){{3}}'

@@ -258,15 +258,17 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     doc_ids neither save a copy nor cost a text without one. Texts without words
     have no near duplicates and all stay.
     """
-    spark = docs.sparkSession
-    rows = kept(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    found = link_documents(rows.select(F.col("row_key").alias("doc_id"), "text"), width, percent)
-    groups = kept(spark, found.select(F.col("doc_id").alias("row_key"), "component_id").join(
-        rows.select("row_key", "doc_id"), "row_key"), "duplicate-groups")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = groups.groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
-    dropped = kept(spark, groups.select("row_key").join(first, "row_key", "left_anti"), "near-duplicates")
-    return only_in(rows, dropped, "row_key", "left_anti").select(docs.columns)
+    spark, key = docs.sparkSession, "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    rows = kept(spark, docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    found = link_documents(rows.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    groups = kept(spark, found.select(F.col("doc_id").alias(key), "component_id").join(
+        rows.select(key, "doc_id"), key), "duplicate-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    first = groups.groupBy("component_id").agg(F.min(order)[key].alias(key))
+    dropped = kept(spark, groups.select(key).join(first, key, "left_anti"), "near-duplicates")
+    return only_in(rows, dropped, key, "left_anti").select(docs.columns)
 
 
 def document_links(spark: SparkSession, root: str) -> DataFrame:

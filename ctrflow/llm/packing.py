@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ctrflow.llm.batches import slices
+from ctrflow.llm.batches import short_batches, slices
 from ctrflow.llm.byte_pieces import byte_coder
 from ctrflow.llm.tables import kept, read_table
 
@@ -147,7 +147,8 @@ def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None
     spark = docs.sparkSession
     largest = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_queues - 1).collect()
     sources = [r["source"] for r in largest]
-    encoded = kept(spark, encode_queues(docs, tokenizer, sources), "packing-tokens")
+    with short_batches(spark):
+        encoded = kept(spark, encode_queues(docs, tokenizer, sources), "packing-tokens")
     parts = kept(spark, encoded.groupBy("part", "queue").agg(
         F.sum(F.octet_length("ids") / 4).cast("long").alias("tokens")), "packing-parts")
     totals = np.zeros(len(sources) + 1, dtype=np.int64)
