@@ -41,13 +41,15 @@ def _encoded(spark: SparkSession, root: str, run_date: str) -> tuple[DataFrame,
 
 # -- fixed stand-in weights ------------------------------------------------------------------
 
-def stand_in_penalty_sum(spark: SparkSession, vocab_size: int, factors: int = FACTORS) -> float:
-    """sum over all ids of w^2 + sum_k v^2 for the stand-in weights, computed by Spark."""
-    i = F.col("id")
-    w = ((i * 7) % 17 - 8) / F.lit(64.0)
-    v2 = F.aggregate(F.sequence(F.lit(0), F.lit(factors - 1)), F.lit(0.0),
-                     lambda acc, k: acc + F.pow(((i * 31 + k * 17) % 33 - 16) / F.lit(64.0), 2))
-    return float(spark.range(vocab_size).agg(F.sum(w * w + v2)).collect()[0][0] or 0.0)
+def stand_in_penalty(spark: SparkSession, vocab_size: int, factors: int = FACTORS, kind: N.StandIn = N.StandIn()) -> dict[str, float]:
+    """Half the squares (l2) and the absolute values (l1) of the stand-in's w and v over all ids, summed by Spark."""
+    i, k = F.col("id"), F.sequence(F.lit(0), F.lit(factors - 1))
+    weights = F.concat(F.array(((i * 7) % 17 - 8) / F.lit(64.0)),
+                       F.transform(k, lambda k: ((i * 31 + k * 17) % 33 - 16) / F.lit(float(kind.v))))
+    total = spark.range(vocab_size).select(weights.alias("x")).agg(
+        F.sum(F.expr("aggregate(x, 0D, (a, x) -> a + x * x / 2)")).alias("l2"),
+        F.sum(F.expr("aggregate(x, 0D, (a, x) -> a + abs(x))")).alias("l1")).first()
+    return {name: total[name] or 0.0 for name in ("l2", "l1")}
 
 
 def stand_in_table(spark: SparkSession, vocab_size: int, fields: int, factors: int = FACTORS,
@@ -163,8 +165,8 @@ def evaluate_deepfm(spark: SparkSession, root: str, run_date: str | None = None)
     run_date = _day(spark, root, run_date)
     enc, V, Fn = _encoded(spark, root, run_date)
     va = enc.where(F.col("split") == "va")
-    scored = DF.score(va, ["label"], stand_in=(V, Fn, FACTORS))
-    return DF.evaluate(scored, stand_in_penalty_sum(spark, V), L2)
+    scored = DF.stored(DF.score(va, ["label"], stand_in=(V, Fn, FACTORS)))
+    return DF.evaluate(scored, L2 * stand_in_penalty(spark, V)["l2"]).select("rows", "loss", "auc")
 
 
 # -- training -------------------------------------------------------------------------------
@@ -324,7 +326,8 @@ def daily_training(spark: SparkSession, root: str, run_date: str | None = None,
 
     def evaluate():
         p = state["model"].params
-        ev = DF.evaluate(DF.score(state["va"], ["label"], params=p), N.l2_penalty(p, 1.0) * 2.0, cfg.l2).collect()[0]
+        scores = DF.stored(DF.score(state["va"], ["label"], params=p))
+        ev = DF.evaluate(scores, N.penalty(p, cfg.reg, cfg.reg_type), cfg.loss_type).collect()[0]
         return f"rows={ev['rows']} loss={ev['loss']} auc={ev['auc']}"
 
     def export():
