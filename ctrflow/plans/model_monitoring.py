@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ctrflow.functions import columns as C
 from ctrflow.operators import calibration as CAL
+from ctrflow.operators import isotonic as ISO
 from ctrflow.operators import metrics as M
 from ctrflow.operators import pairs as P
 from ctrflow.plans import dates as D
@@ -153,6 +154,29 @@ def scored_pairs(spark: SparkSession, root: str, out_root: str | None = None) ->
         "sample_date", KEY, "pre_ctr", "label", "bucket", "media_id", "position")
 
 
+# -- recalibration ---------------------------------------------------------------
+
+def recalibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Served click probabilities corrected by a monotone curve learned from all earlier days' labels.
+
+    One row per serve_log row: pt, imp_id, pre_ctr and calibrated. Scores that
+    aren't finite numbers give NULL; days without earlier pairs keep their scores.
+    """
+    serve, test = _inputs(spark, root)
+    score = F.col("pre_ctr").try_cast("double")
+    # One value per partition of serve_log.
+    days = sorted(r[0] for r in serve.select("pt").distinct().collect())
+    pairs = scored_pairs_frame(serve, test).where(F.abs("pre_ctr") < float("inf"))
+    daily = pairs.groupBy("sample_date", F.col("pre_ctr").alias("score")).agg(F.sum("label").alias("total"), F.count("*").alias("n"))
+    earlier = daily.select(ISO.later_groups(F.col("sample_date"), days).alias("pt"), "score", "total", "n")
+    curves = ISO.monotone_curves(earlier, "pt")
+    path = S.scratch_root(spark, "calibration_curves")
+    curves.write.parquet(path)
+    rows = serve.select("pt", KEY, F.when(F.abs(score) < float("inf"), score).alias("pre_ctr"))
+    return ISO.on_curve(rows, spark.read.parquet(path), "pt", "pre_ctr", "calibrated").withColumn(
+        "calibrated", F.coalesce("calibrated", "pre_ctr"))
+
+
 def label_join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per serving day: served keys, labelled keys, matches, and labels filed late."""
     serve = read_table(spark, root, "serve_log")
