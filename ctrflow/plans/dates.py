@@ -21,6 +21,14 @@ def to_date(day: str) -> dt.date:
     return dt.datetime.strptime(day, fmt).date()
 
 
+def is_day(text: str | None) -> bool:
+    """Whether the text is a date written 'yyyyMMdd'."""
+    try:
+        return text is not None and to_date(text).strftime("%Y%m%d") == text
+    except ValueError:
+        return False
+
+
 def dashed(day: str | dt.date) -> str:
     d = to_date(day) if isinstance(day, str) else day
     return d.strftime("%Y-%m-%d")

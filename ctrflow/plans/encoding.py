@@ -17,6 +17,7 @@ from ctrflow.functions import columns as C
 from ctrflow.operators import vocabulary as V
 from ctrflow.plans import dates as D
 from ctrflow.plans import storage as S
+from ctrflow.plans.snapshots import SnapshotTable, table_root
 from ctrflow.sources import libsvm as LS
 from ctrflow.sources import sample_text as ST
 from ctrflow.sources.tables import KEY, LABEL, FieldSpec, load_field_spec, read_table
@@ -87,21 +88,14 @@ def serving_documents(vocab: DataFrame, spec: FieldSpec, run_date: str, model_ke
     )
 
 
-def upsert_documents(spark: SparkSession, docs: DataFrame, store_root: str) -> DataFrame:
-    """Upserts documents by _id into a versioned document table; returns the new version.
-
-    Each version is a new folder, so the version being read is never overwritten.
-    """
-    versions = [int(v) for v in S.list_partitions(spark, store_root, "version")]
-    current = max(versions) if versions else 0
-    if versions:
-        old = spark.read.parquet(S.partition_path(store_root, "version", str(current)))
-        merged = old.join(docs.select("_id"), "_id", "left_anti").unionByName(docs)
-    else:
-        merged = docs
-    path = S.partition_path(store_root, "version", str(current + 1))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def upsert_documents(docs: DataFrame, store: SnapshotTable) -> DataFrame:
+    """Upserts a day's few documents by _id, all in one step, and returns them as stored; others stay as they are."""
+    path = S.scratch_root(docs.sparkSession, DOC_TABLE)
+    docs.write.parquet(path)
+    written = docs.sparkSession.read.schema(docs.schema).parquet(path)
+    ids = [r["_id"] for r in written.select("_id").collect()]
+    store.change({i: written.where(F.col("_id") == i) for i in ids})
+    return store.read(*ids)
 
 
 def publish_vocabulary(spark: SparkSession, root: str, run_date: str | None = None,
@@ -110,10 +104,7 @@ def publish_vocabulary(spark: SparkSession, root: str, run_date: str | None = No
     run_date = _run_date(spark, root, run_date)
     spec = load_field_spec(spark, root)
     docs = serving_documents(day_vocabulary(spark, root, run_date, spec), spec, run_date, model_key)
-    store = upsert_documents(spark, docs, store_root or S.output_root(spark, DOC_TABLE))
-    ids = [f"{model_key}_onehot_dict_{D.compact(run_date)}", f"{model_key}_onehot_dict_last"]
-    return store.where(F.col("_id").isin(ids)).select(
-        "_id", "one_hot_dict", "feature_size", "field_size", "feature_id_collect", "modelKey", "pt")
+    return upsert_documents(docs, SnapshotTable(spark, store_root or table_root(spark, DOC_TABLE, root)))
 
 
 # -- encoding ------------------------------------------------------------------------------

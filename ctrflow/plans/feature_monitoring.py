@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from ctrflow.functions import columns as C
 from ctrflow.operators import consistency as CONS
 from ctrflow.operators import profile as PR
+from ctrflow.operators.calibration import REPORT_COLUMNS
 from ctrflow.plans import dates as D
 from ctrflow.plans import storage as S
-from ctrflow.plans.model_monitoring import expire_report_partition
+from ctrflow.plans.model_monitoring import REPORT_TABLE, calibration_report, store_report
+from ctrflow.plans.snapshots import SnapshotTable, table_root
 from ctrflow.sources.tables import KEY, LABEL, load_field_spec, read_table, sample_tables
 
 ACCESS_COLUMNS = ["app_key", "mac", "imei", "oaid", "idfa", "ip", "user_agent", "sdk_version"]
@@ -274,9 +276,22 @@ def consistency_report(spark: SparkSession, root: str, run_date: str | None = No
     """Daily consistency report: replaces report partition D, drops D-7, returns the partition."""
     serve, test = read_table(spark, root, "serve_log"), read_table(spark, root, "sample_test")
     run_date = run_date or D.latest_run_date_from_serve_log(serve)
-    keys = D.run_keys(run_date)
-    out_root = out_root or S.output_root(spark, CONSISTENCY_TABLE)
-    S.overwrite_partition(consistency_frame(serve, test, run_date, n, seed), out_root, "pt", keys["report_pt"])
-    expire_report_partition(spark, out_root, run_date)
-    return S.read_partition(spark, out_root, "pt", keys["report_pt"]).select(
+    table = SnapshotTable(spark, out_root or table_root(spark, CONSISTENCY_TABLE, root))
+    return store_report(table, consistency_frame(serve, test, run_date, n, seed), run_date).select(
         "column_name", "check_date", "sample_cnt", *CONS.RATE_COLUMNS)
+
+
+# -- both daily reports over history ------------------------------------------------------
+
+def monitoring_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Runs the daily consistency and calibration reports for every run date in turn.
+
+    Each run knows earlier ones only by the report tables in the folder `store`, by
+    default a new one. Returns the calibration table as a reader finds it after the last run.
+    """
+    store = store or S.scratch_root(spark, "monitoring_history")
+    days = (r[0] for r in read_table(spark, root, "serve_log").select("pt").distinct().collect())  # one per partition
+    for run_date in sorted(D.dashed(D.shift(d, 1)) for d in days if D.is_day(d)):
+        consistency_report(spark, root, run_date, out_root=f"{store}/{CONSISTENCY_TABLE}")
+        calibration_report(spark, root, run_date, out_root=f"{store}/{REPORT_TABLE}")
+    return SnapshotTable(spark, f"{store}/{REPORT_TABLE}").read().select("pt", *[c for c, _ in REPORT_COLUMNS], "sample_date")

@@ -17,6 +17,7 @@ from ctrflow.operators import metrics as M
 from ctrflow.operators import pairs as P
 from ctrflow.plans import dates as D
 from ctrflow.plans import storage as S
+from ctrflow.plans.snapshots import SnapshotTable, table_root
 from ctrflow.sources.tables import KEY, read_table
 
 REPORT_TABLE = "calibration_daily"
@@ -49,11 +50,8 @@ def calibration_report(spark: SparkSession, root: str, run_date: str | None = No
     and returns the partition as written."""
     serve, test = _inputs(spark, root)
     run_date = run_date or D.latest_run_date_from_serve_log(serve)
-    keys = D.run_keys(run_date)
-    out_root = out_root or S.output_root(spark, REPORT_TABLE)
-    S.overwrite_partition(calibration_frame(serve, test, run_date), out_root, "pt", keys["report_pt"])
-    expire_report_partition(spark, out_root, run_date)
-    return S.read_partition(spark, out_root, "pt", keys["report_pt"]).drop("pt")
+    table = SnapshotTable(spark, out_root or table_root(spark, REPORT_TABLE, root))
+    return store_report(table, calibration_frame(serve, test, run_date), run_date)
 
 
 def calibration_report_by_run_date(spark: SparkSession, root: str, run_date: str = "2026-10-28") -> DataFrame:
@@ -61,16 +59,11 @@ def calibration_report_by_run_date(spark: SparkSession, root: str, run_date: str
     return calibration_report(spark, root, run_date)
 
 
-def expire_report_partition(spark: SparkSession, table_root: str, run_date: str, days: int = 7,
-                            catch_up: bool = False) -> list[str]:
-    """Drops partition D-7 of a report table (or every one up to D-7 when catching up)."""
-    cutoff = D.dashed(D.shift(run_date, -days))
-    dropped = []
-    for value in S.list_partitions(spark, table_root, "pt"):
-        if value == cutoff or (catch_up and value < cutoff):
-            if S.drop_partition(spark, table_root, "pt", value):
-                dropped.append(value)
-    return dropped
+def store_report(table: SnapshotTable, report: DataFrame, run_date: str, days: int = 7) -> DataFrame:
+    """Replaces partition D of a stored report, drops the one dated D-7, and returns D's rows as stored."""
+    pt = D.run_keys(run_date)["report_pt"]
+    table.change({pt: report.withColumn("pt", F.lit(pt))}, drop=[D.dashed(D.shift(run_date, -days))])
+    return table.read(pt).drop("pt")
 
 
 def calibration_backfill(spark: SparkSession, root: str) -> DataFrame:

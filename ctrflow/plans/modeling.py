@@ -18,12 +18,14 @@ from ctrflow.models import network as N
 from ctrflow.plans import dates as D
 from ctrflow.plans import encoding as EN
 from ctrflow.plans import storage as S
+from ctrflow.plans.snapshots import SnapshotTable, table_root
 from ctrflow.sources.tables import KEY, load_field_spec, read_table
 
 MODEL_TABLE = "deepfm_models"
 CHECKPOINT_TABLE = "deepfm_checkpoints"
 DEFAULT_LAYERS = (400, 400, 400)
 FACTORS = 32
+MODEL_SCHEMA = "tensor string, row long, vals array<float>, code string"
 L2 = 0.0001
 
 
@@ -96,20 +98,23 @@ def params_table(spark: SparkSession, params: N.DeepFMParams) -> DataFrame:
     return spark.createDataFrame(rows, "tensor string, row long, vals array<float>")
 
 
-def store_model(spark: SparkSession, table: DataFrame, codes: list[str], version: str,
-                out_root: str | None = None) -> DataFrame:
-    """Writes a model version; an existing same-version export moves to version 'old'."""
-    out_root = out_root or S.output_root(spark, MODEL_TABLE)
-    path = S.partition_path(out_root, "version", version)
-    old = S.partition_path(out_root, "version", "old")
-    if S.path_exists(spark, path):
-        if S.path_exists(spark, old):
-            S.delete_created(spark, old)
-        S.move_created(spark, path, old)
-    table.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "list_pos int, code string").write.mode(
-        "overwrite").parquet(S.partition_path(f"{out_root}_fields", "version", version))
-    return spark.read.parquet(path).select(F.lit(version).alias("version"), "tensor", "row", "vals")
+def store_model(table: SnapshotTable, model: DataFrame, codes: list[str], version: str) -> DataFrame:
+    """Stores a model version with its field codes; an earlier export of that version stays as version 'old'.
+
+    The codes are a tensor of their own, 'fields': a row per field, in model order, without values.
+    """
+    fields = model.sparkSession.createDataFrame([("fields", i, None, c) for i, c in enumerate(codes)], MODEL_SCHEMA)
+    table.change({version: model.withColumn("code", F.lit(None).cast("string")).unionByName(fields)}, keep_as={version: "old"})
+    return read_model(table, version)
+
+
+def read_model(table: SnapshotTable, version: str) -> DataFrame:
+    """The weights of a stored version."""
+    return table.read(version).where("tensor <> 'fields'").select(F.lit(version).alias("version"), "tensor", "row", "vals")
+
+
+def model_table(spark: SparkSession, root: str, out_root: str | None = None) -> SnapshotTable:
+    return SnapshotTable(spark, out_root or table_root(spark, MODEL_TABLE, root))
 
 
 def export_model(spark: SparkSession, root: str, run_date: str | None = None,
@@ -118,8 +123,8 @@ def export_model(spark: SparkSession, root: str, run_date: str | None = None,
     run_date = _day(spark, root, run_date)
     spec = load_field_spec(spark, root)
     vocab = EN.day_vocabulary(spark, root, run_date, spec)
-    table = stand_in_table(spark, vocab.count(), len(spec.active))
-    return store_model(spark, table, [f.code for f in spec.active], D.compact(run_date), out_root)
+    model = stand_in_table(spark, vocab.count(), len(spec.active))
+    return store_model(model_table(spark, root, out_root), model, [f.code for f in spec.active], D.compact(run_date))
 
 
 def dump_model_weights(spark: SparkSession, root: str, run_date: str | None = None,
@@ -128,9 +133,9 @@ def dump_model_weights(spark: SparkSession, root: str, run_date: str | None = No
 
     Reads the day's export as it is; only a day without one gets the stand-in model.
     """
-    run_date, out_root = _day(spark, root, run_date), out_root or S.output_root(spark, MODEL_TABLE)
-    path = S.partition_path(out_root, "version", D.compact(run_date))
-    model = spark.read.parquet(path) if S.path_exists(spark, path) else export_model(spark, root, run_date, out_root)
+    run_date, table = _day(spark, root, run_date), model_table(spark, root, out_root)
+    version = D.compact(run_date)
+    model = read_model(table, version) if version in table.parts() else export_model(spark, root, run_date, out_root)
     return model.select("tensor", "row", F.posexplode("vals").alias("col", "value")).select(
         "tensor", "row", F.col("col").cast("int"), "value")
 
@@ -169,6 +174,11 @@ def evaluate_deepfm(spark: SparkSession, root: str, run_date: str | None = None)
     return DF.evaluate(scored, L2 * stand_in_penalty(spark, V)["l2"]).select("rows", "loss", "auc")
 
 
+def trained_version(run_date: str) -> str:
+    """Trained models lie beside the day's stand-in export."""
+    return f"trained_{D.compact(run_date)}"
+
+
 # -- training -------------------------------------------------------------------------------
 
 def train_deepfm(spark: SparkSession, root: str, run_date: str | None = None, cfg: DF.TrainConfig | None = None,
@@ -182,8 +192,8 @@ def train_deepfm(spark: SparkSession, root: str, run_date: str | None = None, cf
     tr, va = enc.where(F.col("split") == "tr"), enc.where(F.col("split") == "va")
     model_dir = model_dir or f"{S.scratch_root(spark, CHECKPOINT_TABLE)}/{D.compact(run_date)}"
     result = DF.train(spark, tr, V, Fn, cfg, valid_rows=va, model_dir=model_dir, resume=False)
-    store_model(spark, params_table(spark, result.params), [f.code for f in spec.active],
-                f"trained_{D.compact(run_date)}")
+    store_model(model_table(spark, root), params_table(spark, result.params), [f.code for f in spec.active],
+                trained_version(run_date))
     return DF.predictions(va, result.params, keep=(KEY, "label"))
 
 
@@ -203,6 +213,8 @@ def resume_training(spark: SparkSession, root: str, run_date: str | None = None,
         model_dir = f"{S.scratch_root(spark, CHECKPOINT_TABLE)}/{D.compact(run_date)}"
         DF.train(spark, tr, V, Fn, cfg, valid_rows=None, model_dir=model_dir, resume=False, stop_after=1)
     result = DF.train(spark, tr, V, Fn, cfg, valid_rows=va, model_dir=model_dir, resume=not clear)
+    store_model(model_table(spark, root), params_table(spark, result.params),
+                [f.code for f in load_field_spec(spark, root).active], trained_version(run_date))
     return DF.predictions(va, result.params, keep=(KEY, "label"))
 
 
@@ -331,14 +343,14 @@ def daily_training(spark: SparkSession, root: str, run_date: str | None = None,
         return f"rows={ev['rows']} loss={ev['loss']} auc={ev['auc']}"
 
     def export():
-        store_model(spark, params_table(spark, state["model"].params), [f.code for f in spec.active],
-                    D.compact(run_date))
+        store_model(model_table(spark, root), params_table(spark, state["model"].params), [f.code for f in spec.active],
+                    trained_version(run_date))
         return "exported"
 
     def publish():
         # The 'last' vocabulary is published only after its model exported successfully.
         docs = EN.serving_documents(state["vocab"], spec, run_date, EN.DEFAULT_MODEL_KEY)
-        EN.upsert_documents(spark, docs, S.output_root(spark, EN.DOC_TABLE))
+        EN.upsert_documents(docs, SnapshotTable(spark, table_root(spark, EN.DOC_TABLE, root)))
         return "published"
 
     for name, fn in [("vocabulary", vocabulary), ("encode", encode), ("size", size), ("train", train),

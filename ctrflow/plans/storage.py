@@ -112,26 +112,3 @@ def list_partitions(spark: SparkSession, root: str, key: str) -> list[str]:
         if st.isDirectory() and name.startswith(key + "="):
             out.append(name.split("=", 1)[1])
     return sorted(out)
-
-
-def drop_partition(spark: SparkSession, root: str, key: str, value: str) -> bool:
-    """Drops one partition folder of a table this process created; True if it existed."""
-    return delete_created(spark, partition_path(root, key, value))
-
-
-def read_partition(spark: SparkSession, root: str, key: str, value: str) -> DataFrame:
-    """One partition of a table, with its key as a column, read back from storage."""
-    from pyspark.sql import functions as F
-
-    return spark.read.parquet(partition_path(root, key, value)).withColumn(key, F.lit(value))
-
-
-def move_created(spark: SparkSession, src: str, dst: str) -> bool:
-    """Renames a folder inside table folders this process created; False when src is absent."""
-    if not (created_here(src) and created_here(dst)):
-        raise PermissionError(f"refusing to move {src}: not created by this process")
-    fs, p = _fs(spark, src)
-    if not fs.exists(p):
-        return False
-    _, q = _fs(spark, dst)
-    return bool(fs.rename(p, q))

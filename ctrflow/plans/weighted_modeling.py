@@ -69,7 +69,7 @@ def train_weighted_deepfm(spark: SparkSession, root: str, cfg: DF.TrainConfig |
     va = encode_weighted(read_table(spark, root, "sample_test"), vocab, fields, keep=("pt", KEY))
     checkpoints = S.scratch_root(spark, "weighted_checkpoints")
     result = DF.train(spark, tr, vocab.count(), len(fields), cfg, valid_rows=va, model_dir=checkpoints, resume=False)
-    MO.store_model(spark, MO.params_table(spark, result.params), [f.code for f in fields], "weighted")
+    MO.store_model(MO.model_table(spark, root), MO.params_table(spark, result.params), [f.code for f in fields], "weighted")
     return DF.predictions(va, result.params, keep=("pt", KEY, "label"))
 
 

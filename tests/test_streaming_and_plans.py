@@ -49,14 +49,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_report_sink_replaces_and_expires(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/sf0.001"
     from ctrflow.plans import storage as S
+    from ctrflow.plans.snapshots import SnapshotTable
 
     out = S.scratch_root(spark, "report_sink")
     old = spark.createDataFrame([("x",)], "c string")
-    S.overwrite_partition(old, out, "pt", "2026-10-26")
+    SnapshotTable(spark, out).change({"2026-10-26": old, "2026-10-25": old})
     first = _rows(model_monitoring.calibration_report(spark, root, run_date="2026-11-02", out_root=out))
     again = model_monitoring.calibration_report(spark, root, run_date="2026-11-02", out_root=out)
     assert len(first) == 21 and first == _rows(again)
-    assert S.list_partitions(spark, out, "pt") == ["2026-11-02"]
+    assert SnapshotTable(spark, out).parts() == ["2026-10-25", "2026-11-02"]
     assert again.where(F.col("pre_ctr_section") == "total").count() == 1
 
 
