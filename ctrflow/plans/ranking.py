@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ctrflow.functions import columns as C
 from ctrflow.operators import entropy as E
 from ctrflow.operators import pairs as P
+from ctrflow.operators import redundancy as R
 from ctrflow.plans import dates as D
 from ctrflow.plans import storage as S
 from ctrflow.sources.tables import KEY, LABEL, load_field_spec, read_table
@@ -56,6 +57,15 @@ def rank_features(spark: SparkSession, root: str, run_date: str | None = None,
     return spark.read.parquet(out_root).select("column_name", "gain_ratio", "rank")
 
 
+def feature_redundancy(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """What every training feature of day D tells about every other, to find those that others already determine."""
+    day = _train_day(spark, root, run_date)
+    features = ranking_features(day)
+    path = S.scratch_root(spark, "feature_pair_sums")
+    R.pair_sums(ranking_rows(day), features).write.parquet(path)
+    return R.redundancy(spark.read.parquet(path), features)
+
+
 def rank_features_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Gain-ratio ranking of every training partition, in one plan."""
     train = read_table(spark, root, "sample_train")
