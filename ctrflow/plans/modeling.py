@@ -7,6 +7,7 @@ inside Spark tasks (models.deepfm). A model is stored as a table of
 
 from __future__ import annotations
 
+import logging
 import time
 
 import numpy as np
@@ -21,6 +22,8 @@ from ctrflow.plans import storage as S
 from ctrflow.plans.snapshots import SnapshotTable, table_root
 from ctrflow.sources.tables import KEY, load_field_spec, read_table
 
+log = logging.getLogger(__name__)
+
 MODEL_TABLE = "deepfm_models"
 CHECKPOINT_TABLE = "deepfm_checkpoints"
 DEFAULT_LAYERS = (400, 400, 400)
@@ -231,6 +234,10 @@ SEARCH_START = {"batch_size": "1024", "learning_rate": "0.001", "optimizer": "Ad
                 "deep_layers": "400,400,400", "dropout": "0.5,0.5,0.5", "num_epochs": "2"}
 
 
+JOURNAL_SCHEMA = "trial int, stage int, param string, value string, params map<string,string>, auc double, run int"
+LEDGER_SCHEMA = JOURNAL_SCHEMA.replace("run int", "chosen boolean, run int")
+
+
 def _config(params: dict[str, str], seed: int) -> DF.TrainConfig:
     layers = tuple(int(x) for x in params["deep_layers"].split(","))
     keep = tuple(float(x) for x in params["dropout"].split(","))
@@ -239,57 +246,81 @@ def _config(params: dict[str, str], seed: int) -> DF.TrainConfig:
                           epochs=int(params["num_epochs"]), seed=seed)
 
 
-def coordinate_search_frame(spark: SparkSession, tr: DataFrame, va: DataFrame, V: int, Fn: int,
-                            seed: int = 42, stages=SEARCH_STAGES, parallelism: int = 4) -> DataFrame:
+def coordinate_search_frame(spark: SparkSession, tr: DataFrame, va: DataFrame, V: int, Fn: int, journal: SnapshotTable,
+                            seed: int = 42, stages=SEARCH_STAGES, parallelism: int = 4,
+                            stop_after: int | None = None) -> DataFrame:
     """Tunes one parameter at a time by best validation AUC, carrying each stage's winner forward.
 
+    Every trial is saved in `journal` as soon as it ends, as a part of its own.
+    A search that starts with trials in its journal takes them as they are and
+    trains only the missing ones. `stop_after` ends it once so many are saved.
+
     The candidates of a stage do not depend on each other, so up to `parallelism`
     of them are fitted at once as concurrent Spark jobs; each trial is seeded, so
     the ledger does not depend on the order in which trials finish.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    current = dict(SEARCH_START)
-    va = va.persist()
-    # Training rows are read, labelled and sharded once for all trials.
-    prepared = DF.prepare_rows(spark, tr, _config(current, seed))
-    ledger, trial = [], 0
+    saved = {r["trial"]: r for r in journal.read().collect()} if journal.parts() else {}
+    run = 1 + max((r["run"] for r in saved.values()), default=0)
+    last = min(stop_after or sum(len(c) for _, c in stages), sum(len(c) for _, c in stages))
+    current, trial, prepared, ledger = dict(SEARCH_START), 0, None, []
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for stage, (name, candidates) in enumerate(stages, start=1):
-                trials = []
-                for value in candidates:
-                    trial += 1
-                    trials.append((trial, str(value), dict(current, **{name: str(value)})))
-
-                def fit(t):
-                    return DF.train(spark, tr, V, Fn, _config(t[2], seed), valid_rows=va, prepared=prepared).best_auc
-
-                aucs = list(pool.map(fit, trials))
-                results = [(t, value, params, auc) for (t, value, params), auc in zip(trials, aucs)]
-                finite = [r for r in results if r[3] is not None]
-                winner = max(finite, key=lambda r: (r[3], -r[0]))[0] if finite else results[0][0]
-                for t, value, params, auc in results:
-                    ledger.append((t, stage, name, value, params, auc, t == winner))
-                    if t == winner:
-                        current[name] = value
+        for stage, (name, candidates) in enumerate(stages, start=1):
+            trials = [(trial + i, str(c), dict(current, **{name: str(c)})) for i, c in enumerate(candidates, start=1)]
+            trial += len(trials)
+            missing = [t for t in trials if t[0] not in saved and t[0] <= last]
+            if missing and prepared is None:
+                # Training rows are read, labelled and sharded once for all trials.
+                prepared = DF.prepare_rows(spark, tr, _config(current, seed))
+                va = va.persist()
+
+            def fit(t):
+                auc = DF.train(spark, tr, V, Fn, _config(t[2], seed), valid_rows=va, prepared=prepared).best_auc
+                row = spark.createDataFrame([(t[0], stage, name, t[1], t[2], auc, run)], JOURNAL_SCHEMA)
+                journal.change({f"{t[0]:04}": row})
+                return t[0], row.first()
+
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                saved |= dict(pool.map(fit, missing))
+            done = [saved[t[0]] for t in trials if t[0] in saved]
+            if len(done) < len(trials):
+                ledger += [(*r[:6], None, r["run"]) for r in done]
+                break
+            winner = max(done, key=lambda r: (r["auc"] is not None, r["auc"] or 0.0, -r["trial"]))
+            current[name] = winner["value"]
+            ledger += [(*r[:6], r["trial"] == winner["trial"], r["run"]) for r in done]
     finally:
-        prepared[0].unpersist()
-        va.unpersist()
-    return spark.createDataFrame(
-        ledger, "trial int, stage int, param string, value string, params map<string,string>, auc double, "
-                "chosen boolean")
+        if prepared is not None:
+            prepared[0].unpersist()
+            va.unpersist()
+    log.info("best parameters so far: %s", current)
+    return spark.createDataFrame(ledger, LEDGER_SCHEMA)
+
+
+def _search(spark: SparkSession, root: str, run_date: str | None, journal: SnapshotTable, stop_after: int | None = None) -> DataFrame:
+    enc, V, Fn = _encoded(spark, root, _day(spark, root, run_date))
+    tr, va = enc.where(F.col("split") == "tr"), enc.where(F.col("split") == "va")
+    return coordinate_search_frame(spark, tr, va, V, Fn, journal, stop_after=stop_after)
 
 
 def coordinate_search(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     """Ledger of all 35 search trials on day D; the chosen rows form the best parameter set."""
-    run_date = _day(spark, root, run_date)
-    enc, V, Fn = _encoded(spark, root, run_date)
-    tr, va = enc.where(F.col("split") == "tr"), enc.where(F.col("split") == "va")
-    ledger = coordinate_search_frame(spark, tr, va, V, Fn)
-    out_root = S.output_root(spark, "search_ledger")
-    ledger.write.mode("overwrite").parquet(S.partition_path(out_root, "pt", D.compact(run_date)))
-    return spark.read.parquet(S.partition_path(out_root, "pt", D.compact(run_date)))
+    journal = SnapshotTable(spark, S.scratch_root(spark, "search_ledger"))
+    return _search(spark, root, run_date, journal).drop("run")
+
+
+def resume_search(spark: SparkSession, root: str, run_date: str | None = None, stop_after: int = 12,
+                  store: str | None = None) -> DataFrame:
+    """The ledger of a search that stops after some trials and is continued from what it saved.
+
+    `store` is the folder of the saved trials. Given one from an earlier, interrupted
+    search, this goes on from there; given a finished one, it trains nothing.
+    """
+    journal = SnapshotTable(spark, store or S.scratch_root(spark, "search_ledger"))
+    if not journal.parts():
+        _search(spark, root, run_date, journal, stop_after)
+    return _search(spark, root, run_date, journal)
 
 
 def training_batches(spark: SparkSession, root: str, run_date: str | None = None, batch_size: int = 1024,
