@@ -137,15 +137,18 @@ def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None
 
     Every sequence holds the sources in the given shares, to within a grain; by
     default in the shares they have of the corpus. A source that runs out leaves
-    its turns to the others. The `max_queues` - 1 largest sources have queues of
-    their own, and the others share one. Returns a row per piece: doc_id,
+    its turns to the others. Sources named in `shares` have queues of their own, then
+    the largest, up to `max_queues` - 1 in all; the others share one, '*' in `shares`. Returns a row per piece: doc_id,
     doc_tokens, start, length, sequence_id, offset and ids.
 
     A NULL text is an empty one and gives the end id alone; NULL is a source like
     any other; repeated rows are packed each. An empty table gives no pieces.
     """
     spark = docs.sparkSession
-    largest = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_queues - 1).collect()
+    named = [s for s in shares or {} if s not in ("*", None)]
+    chosen = F.coalesce(F.col("source").isin(named), F.lit(None in (shares or {})))
+    largest = docs.groupBy("source").count().orderBy(chosen.desc(), F.desc("count"), "source").limit(
+        max(max_queues - 1, len(shares or {}))).collect()
     sources = [r["source"] for r in largest]
     with short_batches(spark):
         encoded = kept(spark, encode_queues(docs, tokenizer, sources), "packing-tokens")

@@ -1,12 +1,15 @@
 """The whole corpus pipeline on made-up documents, odd rows included, and the line rules on clean prose."""
 
+import os
 import textwrap
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from ctrflow.llm import line_rules, overlap_join
+from ctrflow.llm import line_rules, overlap_join, packing
+
+BYTE_BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string"
 
@@ -45,6 +48,15 @@ def test_duplicates_leave_an_input_column_named_like_the_row_key_alone(spark, ro
     assert {r["row_key"] for r in found} == {"k", None} and sum(r["doc_id"] == 2 for r in found) == 1
 
 
+def test_a_named_source_gets_its_share_however_small_it_is(spark):
+    docs = spark.createDataFrame([(i, "small" if i % 10 == 0 else None if i % 10 == 1 else f"s{i % 3}", "word " * 100) for i in range(300)],
+                                 "doc_id long, source string, text string")
+    shares = {"small": 0.75, None: 0.25}
+    pieces = packing.pack(docs, BYTE_BPE, shares, length=256, grain=32, max_queues=2).join(docs.select("doc_id", "source"), "doc_id")
+    first = pieces.where("sequence_id < 8").groupBy("source").sum("length").collect()
+    assert {r["source"]: r[1] / 2048 for r in first} == pytest.approx({"small": 0.75, None: 0.25}, abs=0.03)
+
+
 def test_wrapped_prose_and_other_scripts_are_clean(spark):
     random = np.random.default_rng(9)
     text = prose(random, 12)
