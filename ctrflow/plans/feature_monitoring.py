@@ -9,6 +9,7 @@ profiles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -292,6 +293,10 @@ def monitoring_history(spark: SparkSession, root: str, store: str | None = None)
     store = store or S.scratch_root(spark, "monitoring_history")
     days = (r[0] for r in read_table(spark, root, "serve_log").select("pt").distinct().collect())  # one per partition
     for run_date in sorted(D.dashed(D.shift(d, 1)) for d in days if D.is_day(d)):
-        consistency_report(spark, root, run_date, out_root=f"{store}/{CONSISTENCY_TABLE}")
-        calibration_report(spark, root, run_date, out_root=f"{store}/{REPORT_TABLE}")
+        # The two reports have tables of their own and can be made side by side.
+        with ThreadPoolExecutor(2) as pool:
+            made = [pool.submit(report, spark, root, run_date, out_root=f"{store}/{table}") for report, table in (
+                (consistency_report, CONSISTENCY_TABLE), (calibration_report, REPORT_TABLE))]
+        for report in made:
+            report.result()
     return SnapshotTable(spark, f"{store}/{REPORT_TABLE}").read().select("pt", *[c for c, _ in REPORT_COLUMNS], "sample_date")
