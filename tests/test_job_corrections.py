@@ -34,7 +34,7 @@ def test_training_curves_keep_restarts_apart(spark, tmp_path):
 def test_weight_listing_leaves_the_exported_model_as_it_is(spark, data_dir, tmp_path):
     root = str(tmp_path)
     trained = spark.createDataFrame([("w", 0, [0.5, 0.25])], "tensor string, row long, vals array<float>")
-    trained.write.parquet(f"{root}/version=20261102")
+    modeling.store_model(modeling.model_table(spark, "", root), trained, ["f1"], "20261102")
     for _ in range(2):
         got = modeling.dump_model_weights(spark, f"{data_dir}/sf0.001", "2026-11-02", root).collect()
         assert sorted(map(tuple, got)) == [("w", 0, 0, 0.5), ("w", 0, 1, 0.25)]
