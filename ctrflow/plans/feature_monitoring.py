@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ctrflow.functions import columns as C
 from ctrflow.operators import consistency as CONS
+from ctrflow.operators import history as HIST
 from ctrflow.operators import profile as PR
 from ctrflow.operators.calibration import REPORT_COLUMNS
 from ctrflow.plans import dates as D
@@ -300,3 +301,29 @@ def monitoring_history(spark: SparkSession, root: str, store: str | None = None)
         for report in made:
             report.result()
     return SnapshotTable(spark, f"{store}/{REPORT_TABLE}").read().select("pt", *[c for c, _ in REPORT_COLUMNS], "sample_date")
+
+
+# -- historical click rates --------------------------------------------------------------
+
+# Each historical click rate and the columns whose values it is taken over.
+CLICK_RATES = {
+    "ticket_stat_ctr": ["pre_id"],
+    "media_stat_ctr": ["media_id"],
+    "position_stat_ctr": ["position"],
+    "activity_stat_ctr": ["activityid"],
+    "provider_stat_ctr": ["provider_id"],
+    "ticket_media_stat_ctr": ["pre_id", "media_id"],
+    "ticket_position_stat_ctr": ["pre_id", "position"],
+    "ticket_activity_stat_ctr": ["pre_id", "activityid"],
+    "ticket_provider_stat_ctr": ["pre_id", "provider_id"],
+}
+
+
+def click_rate_features(spark: SparkSession, root: str) -> DataFrame:
+    """The nine historical click rates of every sample row, rebuilt from the labels of earlier days only."""
+    sources = sorted({c for columns in CLICK_RATES.values() for c in columns})
+    rows = sample_tables(spark, root).select("split", "pt", "sample_date", KEY, LABEL, *sources)
+    path = S.scratch_root(spark, "click_rate_history")
+    HIST.earlier_click_rates(rows, CLICK_RATES, "sample_date", LABEL).write.partitionBy("rate").parquet(path)
+    history = spark.read.schema("sample_date string, value array<string>, ctr double, rate string").parquet(path)
+    return HIST.with_rates(rows, history, CLICK_RATES, "sample_date").select("split", "pt", "sample_date", KEY, *CLICK_RATES)

@@ -15,10 +15,11 @@ from ctrflow.operators import calibration as CAL
 from ctrflow.operators import isotonic as ISO
 from ctrflow.operators import metrics as M
 from ctrflow.operators import pairs as P
+from ctrflow.operators import segments as SEG
 from ctrflow.plans import dates as D
 from ctrflow.plans import storage as S
 from ctrflow.plans.snapshots import SnapshotTable, table_root
-from ctrflow.sources.tables import KEY, read_table
+from ctrflow.sources.tables import KEY, load_field_spec, read_table
 
 REPORT_TABLE = "calibration_daily"
 PAIR_TABLE = "scored_pairs"
@@ -84,7 +85,7 @@ def calibration_by_media(spark: SparkSession, root: str) -> DataFrame:
 
 # -- AUC and log loss ------------------------------------------------------------
 
-def _auc_and_loss(counts: DataFrame, by: list[str]) -> DataFrame:
+def auc_and_loss(counts: DataFrame, by: list[str]) -> DataFrame:
     loss = M.log_loss(counts, by)
     return M.join_groups(loss, M.exact_auc(counts, by), by, "left").select(
         *by, F.col("pairs").cast("long"), F.col("positives").cast("long"), "auc", "log_loss")
@@ -93,14 +94,14 @@ def _auc_and_loss(counts: DataFrame, by: list[str]) -> DataFrame:
 def served_auc_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC and log loss of served probabilities per serving day."""
     serve, test = _inputs(spark, root)
-    return _auc_and_loss(_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
+    return auc_and_loss(_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
 
 
 def served_auc_by_segment(spark: SparkSession, root: str, segment: str = "position_entrance") -> DataFrame:
     """Exact AUC and log loss per serving day and placement type."""
     serve, test = _inputs(spark, root)
     pairs = P.serve_label_pairs(serve, test, serve_columns=("pre_ctr", segment))
-    return _auc_and_loss(_counts(pairs, ["sample_date", segment]), ["sample_date", segment])
+    return auc_and_loss(_counts(pairs, ["sample_date", segment]), ["sample_date", segment])
 
 
 def served_auc_binned(spark: SparkSession, root: str) -> DataFrame:
@@ -170,6 +171,25 @@ def recalibrate_scores(spark: SparkSession, root: str) -> DataFrame:
         "calibrated", F.coalesce("calibrated", "pre_ctr"))
 
 
+def miscalibrated_segments(spark: SparkSession, root: str, min_pairs: int = 100, min_score: float = 2.0) -> DataFrame:
+    """Values and value pairs of the model fields whose rows are clicked far more or less than the served scores say.
+
+    Expected clicks are the served scores, scaled so that they sum to all clicks.
+    """
+    fields = [f.name for f in sorted(load_field_spec(spark, root).active, key=lambda f: (f.list_pos, f.name))]
+    serve, test = _inputs(spark, root)
+    pairs = P.scored(P.serve_label_pairs(serve, test, serve_columns=("pre_ctr", *fields)))
+    path = S.scratch_root(spark, "segment_sums")
+    pairs.select(F.col("ctr_label").try_cast("int").alias("y"), "p", *[C.normalize_category(f).alias(f) for f in fields]).where(
+        F.col("y").isNotNull() & F.col("p").between(0, 1)).write.parquet(f"{path}/pairs")
+    rows = spark.read.parquet(f"{path}/pairs")
+    SEG.single_sums(rows, fields).write.parquet(f"{path}/singles")
+    singles = spark.read.parquet(f"{path}/singles")
+    clicks, scores = rows.agg(F.sum("y"), F.sum("p")).first()
+    doubles = SEG.double_sums(rows, fields, singles, min_pairs)
+    return SEG.outlying_segments(singles, doubles, fields, clicks / scores if scores else 0.0, min_pairs, min_score)
+
+
 def label_join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per serving day: served keys, labelled keys, matches, and labels filed late."""
     serve = read_table(spark, root, "serve_log")
