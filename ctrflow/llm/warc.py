@@ -23,7 +23,12 @@ from ctrflow.llm.tables import kept, read_table, scratch_root
 
 VERSION = b"WARC/1.1\r\n"
 STARTS = (b"\x1f\x8b\x08", b"WARC/1.")
-MAX_HEADER = 1 << 16
+HEADER_BYTES = 1 << 16
+
+
+def located(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path and the path's name there; a path without a scheme is a local one."""
+    return pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
 def sha1_base32(data: bytes) -> str:
@@ -85,16 +90,32 @@ def _parse(data: bytes) -> tuple[dict[str, str], int, int]:
     """Headers, and where the block starts and ends; raises ValueError with the failed check."""
     if not data.startswith(b"WARC/1."):
         raise ValueError("no version line")
-    end = data.find(b"\r\n\r\n", 0, MAX_HEADER)
+    end = data.find(b"\r\n\r\n")
     if end < 0:
         raise ValueError("header without end")
     lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
-    headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
+    fields = [(k.strip().lower(), v.strip()) for k, _, v in (x.partition(":") for x in lines)]
+    headers = dict(fields)
+    if any(sum(k == name for k, _ in fields) > 1 for name in ("warc-type", "warc-record-id", "content-length")):
+        raise ValueError("header runs into the next record")
     if not headers.get("content-length", "").isdigit() or "warc-type" not in headers:
         raise ValueError("required header missing")
     return headers, end + 4, end + 4 + int(headers["content-length"])
 
 
+def _header(data: _Bytes, at: int) -> bytes:
+    """An unpacked record's bytes up to its header's end at least, however long the header is.
+
+    The search also ends at the next version line, so a damaged header doesn't reach over later records.
+    """
+    size = HEADER_BYTES
+    while True:
+        found = data.get(at, min(size, data.size - at))
+        if not found.startswith(STARTS[1]) or b"\r\n\r\n" in found or b"\nWARC/1." in found or at + size >= data.size:
+            return found
+        size *= 4
+
+
 def _checked(headers: dict[str, str], block: bytes, tail: bytes) -> bytes:
     if tail != b"\r\n\r\n":
         raise ValueError("record end missing")
@@ -121,7 +142,7 @@ def _read_at(data: _Bytes, at: int) -> Record:
         whole = b"".join(parts)
         headers, start, end = _parse(whole)
         return Record(at, pos - at, headers["warc-type"], headers, _checked(headers, whole[start:end], whole[end:]))
-    headers, start, end = _parse(data.get(at, min(MAX_HEADER, data.size - at)))
+    headers, start, end = _parse(_header(data, at))
     if at + end + 4 > data.size:
         raise ValueError("record cut off")
     whole = data.get(at + start, end - start + 4)
@@ -168,15 +189,15 @@ def write_archives(pages: DataFrame, folder: str, min_dedup_bytes: int = 0, arch
     joined = rows.join(repeated, "digest", "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store, base = located(folder)
         store.create_dir(base, recursive=True)
         out, path, n, size = None, "", 0, 0
         done: list[tuple[str, int]] = []
         for batch in batches:
             for row in batch.to_pylist():
                 if out is None:
-                    path, n, size = f"{base}/{uuid.uuid4().hex}.warc.gz", 0, 0
-                    out = store.open_output_stream(path, compression=None)
+                    name, n, size = f"{uuid.uuid4().hex}.warc.gz", 0, 0
+                    path, out = f"{folder}/{name}", store.open_output_stream(f"{base}/{name}", compression=None)
                 first = row["first"] if row["first"] != row["page_id"] else None
                 digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
                 record = pack_record(row["page_id"], row["url"], row["payload"], digest, first)
@@ -199,7 +220,7 @@ RECORD_SCHEMA = ("archive string, offset long, length long, record_type string,
                  "payload binary, payload_bytes long, payload_digest string, refers_to long, gap_reason string")
 
 
-def read_archives(archives: DataFrame, scheme: str = "file") -> DataFrame:
+def read_archives(archives: DataFrame) -> DataFrame:
     """Reads the archives named in column `archive`, one task per archive.
 
     Gives a row per record and a row of record_type 'gap' per quarantined stretch
@@ -230,7 +251,7 @@ def read_archives(archives: DataFrame, scheme: str = "file") -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = pafs.FileSystem.from_uri(path if "://" in path else f"{scheme}://{path}")
+                store, name = located(path)
                 rows, size = [], 0
                 with store.open_input_file(name) as source:
                     for r in salvage(source):
@@ -244,9 +265,15 @@ def read_archives(archives: DataFrame, scheme: str = "file") -> DataFrame:
     return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInArrow(read, RECORD_SCHEMA)
 
 
+def undamaged(records: DataFrame) -> DataFrame:
+    """The records of archives that must be whole: a gap among them is an error that names its archive and reason."""
+    gap = F.concat(F.lit("damaged archive "), "archive", F.lit(": "), "gap_reason")
+    return records.where(F.when(F.col("record_type") == "gap", F.raise_error(gap).cast("boolean")).otherwise(True))
+
+
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archives every row of `pages`, reads the archives back and lists their records."""
     folder = scratch_root(spark, "warc-archives")
     archives = kept(spark, write_archives(read_table(spark, root, "pages"), folder), "warc-manifest")
-    return read_archives(archives).where("record_type <> 'gap'").select(
+    return undamaged(read_archives(archives)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "offset", "length")

@@ -49,6 +49,39 @@ def test_archives_round_trip_and_name_the_smallest_id_as_response(spark, tmp_pat
     assert got[1]["payload"] == b"<p>b</p>" and got[2]["payload_digest"] == warc.sha1_base32(b"<p>a</p>")
 
 
+@pytest.mark.parametrize("folder", ["{}", "file:{}", "file://{}"])
+def test_archives_keep_long_addresses_and_their_full_path(spark, tmp_path, folder):
+    """The addresses are made up for the test; their headers are longer than what is read at first."""
+    folder, url = folder.format(tmp_path), "http://x/" + "a" * 70_000
+    pages = spark.createDataFrame([(1, url, "<p>a</p>"), (2, url + "b", "<p>a</p>"), (2, None, "<p>a</p>")], "page_id long, url string, html string")
+    archives = warc.write_archives(pages, folder).cache()
+    assert all(r["archive"].startswith(f"{folder}/") for r in archives.collect())
+    got = warc.undamaged(warc.read_archives(archives)).collect()
+    assert sorted((r["page_id"], r["record_type"], len(r["uri"])) for r in got) == [
+        (1, "response", len(url)), (2, "revisit", 0), (2, "revisit", len(url) + 1)]
+
+
+def test_a_damaged_archive_is_an_error_where_it_must_be_whole(spark, tmp_path):
+    """The damage is made up for the test: the archive's last bytes are missing."""
+    record = warc.pack_record(1, "u", b"text", warc.sha1_base32(b"text"), None)
+    (tmp_path / "cut.warc.gz").write_bytes(record + record[:-9])
+    records = warc.read_archives(spark.createDataFrame([(f"{tmp_path}/cut.warc.gz",)], "archive string"))
+    assert [r["record_type"] for r in records.collect()] == ["response", "gap"]
+    with pytest.raises(Exception, match="damaged archive .*cut.warc.gz"):
+        warc.undamaged(records).collect()
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_long_headers_are_read_and_a_cut_one_spares_later_records(packed):
+    """The damage is made up for the test: the second record ends inside its header."""
+    records = [warc.pack_record(i, "u" * 300_000, b"text", warc.sha1_base32(b"text"), None) for i in range(3)]
+    records = records if packed else [gzip.decompress(r) for r in records]
+    assert [r.type for r in warc.salvage(Archive(b"".join(records)))] == ["response"] * 3
+    cut = records[1][:len(records[1]) // 2]
+    found = list(warc.salvage(Archive(records[0] + cut + records[2])))
+    assert [r.type for r in found] == ["response", "gap", "response"] and found[1].length == len(cut)
+
+
 class Archive(io.BytesIO):
     def size(self):
         return len(self.getvalue())
