@@ -18,6 +18,7 @@ from ctrflow.functions import columns as C
 from ctrflow.operators import consistency as CONS
 from ctrflow.operators import history as HIST
 from ctrflow.operators import profile as PR
+from ctrflow.operators import user_history as UH
 from ctrflow.operators.calibration import REPORT_COLUMNS
 from ctrflow.plans import dates as D
 from ctrflow.plans import storage as S
@@ -327,3 +328,48 @@ def click_rate_features(spark: SparkSession, root: str) -> DataFrame:
     HIST.earlier_click_rates(rows, CLICK_RATES, "sample_date", LABEL).write.partitionBy("rate").parquet(path)
     history = spark.read.schema("sample_date string, value array<string>, ctr double, rate string").parquet(path)
     return HIST.with_rates(rows, history, CLICK_RATES, "sample_date").select("split", "pt", "sample_date", KEY, *CLICK_RATES)
+
+
+# -- user history ------------------------------------------------------------------------
+
+# Device ids that stand for a withheld or missing id.
+NO_USER = ("", "00000000-0000-0000-0000-000000000000")
+
+
+def user_history_features(spark: SparkSession, root: str, ranges: int | None = None) -> DataFrame:
+    """The user-history features of every served impression, rebuilt from the log and the labels.
+
+    Of an impression logged several times the earliest row counts. Without a
+    device id all features are NULL. `ranges` sets into how many ranges of
+    (user, time) the log is cut, by default the session's shuffle partitions.
+    """
+    logged = read_table(spark, root, "serve_log").where(C.usable_key(KEY)).groupBy(KEY).agg(
+        F.min(F.struct("log_time", "uid", "activityid", "pre_id")).alias("_first")).select(KEY, "_first.*")
+    clicks = sample_tables(spark, root).where(F.col(LABEL) == "1").select(KEY).distinct().withColumn("_click", F.lit(1))
+    path = S.scratch_root(spark, "user_history")
+    logged.join(clicks, KEY, "left").withColumn("clicked", F.coalesce("_click", F.lit(0))).drop("_click").write.parquet(
+        f"{path}/impressions")
+    impressions = spark.read.parquet(f"{path}/impressions")
+    has_user = F.coalesce(~F.col("uid").isin(*NO_USER), F.lit(False))
+    rows = UH.with_history(impressions.where(has_user), f"{path}/history", ranges)
+
+    def same_as_last(column):
+        last = F.col("previous_day")
+        return F.when(last.isNull(), -1).otherwise(F.col(column).eqNullSafe(last[column]).cast("int"))
+
+    def last_clicked(group):
+        return F.coalesce(F.col(f"previous_{group}.clicked"), F.lit(-1))
+
+    features = {
+        "user_imp_rank": F.col("rank_all"),
+        "user_activity_imp_rank": F.col("rank_activity"),
+        "user_day_imp_rank": F.col("rank_day"),
+        "user_day_activity_imp_rank": F.col("rank_day_activity"),
+        "user_day_ticket_repeat_rank": F.col("rank_day_ticket"),
+        "user_day_last_activityid_if_same": same_as_last("activityid"),
+        "user_day_last_pre_id_if_same": same_as_last("pre_id"),
+        "user_last_imp_if_click": last_clicked("all"),
+        "user_activity_last_imp_if_click": last_clicked("activity"),
+    }
+    known = rows.select(KEY, "uid", *[f.cast("int").alias(name) for name, f in features.items()])
+    return known.unionByName(impressions.where(~has_user).select(KEY, "uid"), allowMissingColumns=True)
