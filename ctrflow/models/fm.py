@@ -2,7 +2,10 @@
 
 Each field's id is turned into a one-hot block by OneHotEncoder and the blocks
 are concatenated by VectorAssembler, so the sparse feature vectors are built
-on the JVM. Training is MLlib's distributed mini-batch solver.
+on the JVM. MLlib reads every row for every batch it draws, so each step uses
+the gradient of all rows instead: nothing is left out, and the work grows with
+the rows. The solver moves a weight by about the step size however rare its
+value is; few small steps keep rare values from being learnt by heart.
 """
 
 from __future__ import annotations
@@ -23,28 +26,22 @@ def field_columns(df: DataFrame, offsets: Sequence[int], ids_col: str = "feat_id
                             for i, off in enumerate(offsets)])
 
 
-def fm_pipeline(n_fields: int, factor_size: int, step_size: float, max_iter: int, mini_batch_fraction: float,
-                seed: int) -> Pipeline:
+def fm_pipeline(n_fields: int, factor_size: int, step_size: float, steps: int, seed: int) -> Pipeline:
     inputs = [f"_f{i}" for i in range(n_fields)]
     onehot = OneHotEncoder(inputCols=inputs, outputCols=[f"_o{i}" for i in range(n_fields)],
                            dropLast=False, handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"_o{i}" for i in range(n_fields)], outputCol="features")
     fm = FMClassifier(featuresCol="features", labelCol="y", factorSize=factor_size, stepSize=step_size,
-                      maxIter=max_iter, miniBatchFraction=mini_batch_fraction, solver="adamW", seed=seed)
+                      maxIter=steps, initStd=0.001, solver="adamW", seed=seed)
     return Pipeline(stages=[onehot, assemble, fm])
 
 
-def train_fm(train: DataFrame, offsets: Sequence[int], factor_size: int = 8, step_size: float = 0.01,
-             max_iter: int = 50, batch_size: int = 30000, num_partitions: int = 60, seed: int = 42
-             ) -> PipelineModel:
-    """Fits the FM pipeline on rows with feat_ids and a 0/1 label text."""
+def train_fm(train: DataFrame, offsets: Sequence[int], factor_size: int = 4, step_size: float = 0.003,
+             steps: int = 30, num_partitions: int = 60, seed: int = 42) -> PipelineModel:
+    """Fits the FM pipeline on all rows with feat_ids and a 0/1 label text."""
     rows = field_columns(train, offsets).withColumn("y", F.col("label").try_cast("double")).where(
         F.col("y").isin(0.0, 1.0))
-    n = rows.count()
-    # One partition per thousand rows at most, so small days do not run mostly empty tasks.
-    rows = rows.repartition(max(1, min(num_partitions, n // 1000 + 1)))
-    fraction = 1.0 if n == 0 else min(1.0, batch_size / n)
-    return fm_pipeline(len(offsets), factor_size, step_size, max_iter, fraction, seed).fit(rows)
+    return fm_pipeline(len(offsets), factor_size, step_size, steps, seed).fit(rows.repartition(num_partitions))
 
 
 def score_fm(model: PipelineModel, rows: DataFrame, offsets: Sequence[int], keep: Sequence[str]) -> DataFrame:
