@@ -183,11 +183,14 @@ def encode_sample_files(spark: SparkSession, root: str, out_root: str | None = N
 
     Valid lines (60 tab-separated fields after one trailing '\\r' is removed, label
     '0' or '1') are encoded with the vocabulary of the file's day; invalid lines
-    are quarantined with their path and reason.
+    are quarantined with their path and reason. The files lie in the folder
+    `libsvm` of `out_root`, named such as tr0_20261102, with lines in the order
+    of the export.
     """
     spec = load_field_spec(spark, root)
     columns = read_table(spark, root, "sample_train").columns
-    lines = read_table(spark, root, "sample_tsv").select("path", "line")
+    lines = read_table(spark, root, "sample_tsv").select(
+        "path", "line", F.col("_metadata.file_path").alias("_part"), F.col("_metadata.row_index").alias("_row"))
     parsed = ST.parse_lines(lines, columns).withColumn("_split", ST.path_split()).withColumn("_day", ST.path_day())
     out_root = out_root or S.output_root(spark, "sample_file_encoding")
     parsed.where(F.col("reason").isNotNull() | (F.col("_split") == "") | (F.col("_day") == "")).select(
@@ -202,7 +205,7 @@ def encode_sample_files(spark: SparkSession, root: str, out_root: str | None = N
     encoded = None
     for day in sorted(days):
         vocab = day_vocabulary(spark, root, day, spec)
-        enc = encode_rows(valid.where(F.col("_day") == day), vocab, spec.active, keep=("path",))
+        enc = encode_rows(valid.where(F.col("_day") == day), vocab, spec.active, keep=("path", "_part", "_row"))
         enc = enc.withColumn("_day", F.lit(D.compact(day)))
         encoded = enc if encoded is None else encoded.unionByName(enc)
     if encoded is None:
@@ -213,8 +216,7 @@ def encode_sample_files(spark: SparkSession, root: str, out_root: str | None = N
     stored_path = f"{out_root}/encoded"
     out.write.mode("overwrite").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
-    (stored.select("file_name", "line").repartition("file_name")
-     .write.mode("overwrite").partitionBy("file_name").text(f"{out_root}/libsvm"))
+    S.write_named_texts(stored, f"{out_root}/libsvm", "file_name", "line", ["_part", "_row"])
     return stored.select("path", "split", "file_no", "label", "feat_ids", "line")
 
 

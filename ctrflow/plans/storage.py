@@ -54,9 +54,9 @@ def output_root(spark: SparkSession, name: str) -> str:
     return root
 
 
-def scratch_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job (never reused)."""
-    root = f"{checkpoint_root(spark)}/ctrflow-scratch/{name}-{uuid.uuid4().hex[:12]}"
+def scratch_root(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """A fresh folder for one run of a job (never reused), by default in the shared checkpoint folder."""
+    root = f"{parent or checkpoint_root(spark) + '/ctrflow-scratch'}/{name}-{uuid.uuid4().hex[:12]}"
     _CREATED_ROOTS.add(root)
     return root
 
@@ -101,6 +101,31 @@ def overwrite_table(df: DataFrame, root: str) -> str:
     return root
 
 
+def write_named_texts(lines: DataFrame, folder: str, name: str, line: str, order: list[str]) -> None:
+    """Writes one text file per value of column `name`, called exactly that, with its lines in `order`.
+
+    A file is sorted and written by one task, which spills to disk, and gets its
+    name only after Spark has committed all files; so a retried task leaves
+    nothing behind. Files of the same names are replaced, others stay.
+    """
+    spark = lines.sparkSession
+    parts = scratch_root(spark, "_parts", folder)
+    (lines.select(name, line, *order).repartition(name).sortWithinPartitions(name, *order).select(name, line)
+     .write.partitionBy(name).option("maxRecordsPerFile", 0).text(parts))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(hadoop.Path(parts).toUri(), spark._jsc.hadoopConfiguration())
+    rename = getattr(hadoop, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    fs, _ = _fs(spark, parts)
+    for value in list_partitions(spark, parts, name):
+        written = [f.getPath() for f in fs.listStatus(hadoop.Path(partition_path(parts, name, value)))]
+        if len(written) != 1:
+            raise RuntimeError(f"{value} was written as {len(written)} files")
+        context.rename(written[0], hadoop.Path(f"{folder}/{value}"), replace)
+    delete_created(spark, parts)
+
+
 def list_partitions(spark: SparkSession, root: str, key: str) -> list[str]:
     """Values of the key=value folders directly under a table folder."""
     if not path_exists(spark, root):
