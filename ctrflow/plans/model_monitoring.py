@@ -29,8 +29,12 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "serve_log"), read_table(spark, root, "sample_test")
 
 
-def _counts(pairs: DataFrame, by: list[str]) -> DataFrame:
-    return M.score_counts(P.scored(pairs), by)
+def stored_counts(pairs: DataFrame, by: list[str]) -> DataFrame:
+    """The score counts of served pairs, stored so that several measures of them join the pairs once."""
+    spark, counts = pairs.sparkSession, M.score_counts(P.scored(pairs), by)
+    path = S.scratch_root(spark, "score_counts")
+    counts.write.parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
 
 
 # -- daily calibration report -------------------------------------------------
@@ -41,7 +45,7 @@ def calibration_frame(serve: DataFrame, test: DataFrame, run_date: str) -> DataF
     keys = D.run_keys(run_date)
     pairs = P.serve_label_pairs(serve, test, days=[keys["serve_pt"]])
     day = serve.sparkSession.createDataFrame([(keys["serve_pt"],)], "sample_date string")
-    rows = CAL.calibration_rows(_counts(pairs, ["sample_date"]), ["sample_date"], groups=day)
+    rows = CAL.calibration_rows(stored_counts(pairs, ["sample_date"]), ["sample_date"], groups=day)
     return rows.select(*[c for c, _ in CAL.REPORT_COLUMNS], "sample_date")
 
 
@@ -70,7 +74,7 @@ def store_report(table: SnapshotTable, report: DataFrame, run_date: str, days: i
 def calibration_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The 21-row calibration report of every serving day with pairs, in one plan."""
     serve, test = _inputs(spark, root)
-    rows = CAL.calibration_rows(_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
+    rows = CAL.calibration_rows(stored_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
     return rows.select(*[c for c, _ in CAL.REPORT_COLUMNS], "sample_date")
 
 
@@ -94,14 +98,14 @@ def auc_and_loss(counts: DataFrame, by: list[str]) -> DataFrame:
 def served_auc_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC and log loss of served probabilities per serving day."""
     serve, test = _inputs(spark, root)
-    return auc_and_loss(_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
+    return auc_and_loss(stored_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
 
 
 def served_auc_by_segment(spark: SparkSession, root: str, segment: str = "position_entrance") -> DataFrame:
     """Exact AUC and log loss per serving day and placement type."""
     serve, test = _inputs(spark, root)
     pairs = P.serve_label_pairs(serve, test, serve_columns=("pre_ctr", segment))
-    return auc_and_loss(_counts(pairs, ["sample_date", segment]), ["sample_date", segment])
+    return auc_and_loss(stored_counts(pairs, ["sample_date", segment]), ["sample_date", segment])
 
 
 def served_auc_binned(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +119,7 @@ def served_auc_binned(spark: SparkSession, root: str) -> DataFrame:
 def served_thresholded_auc(spark: SparkSession, root: str) -> DataFrame:
     """Daily AUC by the 200-threshold trapezoid rule used in training evaluation."""
     serve, test = _inputs(spark, root)
-    out = M.thresholded_auc(_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
+    out = M.thresholded_auc(stored_counts(P.serve_label_pairs(serve, test), ["sample_date"]), ["sample_date"])
     return out.select("sample_date", F.col("pairs").cast("long"), "auc")
 
 

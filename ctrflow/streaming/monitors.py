@@ -17,7 +17,6 @@ micro-batch, so no row is lost or counted twice.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +25,11 @@ from pyspark.sql import functions as F
 from ctrflow.functions import columns as C
 from ctrflow.operators import calibration as CAL
 from ctrflow.operators import consistency as CONS
-from ctrflow.operators import metrics as M
 from ctrflow.operators import pairs as P
 from ctrflow.plans import storage as S
 from ctrflow.plans.feature_monitoring import ACCESS_COLUMNS, consistency_pairs
+from ctrflow.plans.model_monitoring import stored_counts
+from ctrflow.plans.snapshots import table_root
 from ctrflow.sources.tables import KEY, LABEL, load_field_spec, table_path
 
 
@@ -64,11 +64,10 @@ def _folders(spark: SparkSession, name: str, root: str, checkpoint: str | None,
              ) -> tuple[str, str]:
     """Default checkpoint and result folders of a stream over the tables under `root`.
 
-    They are keyed by the input folder, so a restart over the same input resumes
-    while a stream over other input starts its own state.
+    They depend on the input folder and not on the application, so a restart over
+    the same input resumes, while a stream over other input starts its own state.
     """
-    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    base = S.output_root(spark, f"streams_{name}_{source}")
+    base = table_root(spark, f"{name}_stream", root)
     return checkpoint or f"{base}/checkpoint", out or f"{base}/result"
 
 
@@ -171,7 +170,7 @@ def calibration_stream(spark: SparkSession, root: str, checkpoint: str | None =
     """Calibration buckets, curves, AUC and log loss per serving day, updated as rows arrive."""
     def build(serve: DataFrame, test: DataFrame, days: list[str]) -> DataFrame:
         pairs = P.serve_label_pairs(serve, test, days=days)
-        rows = CAL.calibration_rows(M.score_counts(P.scored(pairs), ["sample_date"]), ["sample_date"])
+        rows = CAL.calibration_rows(stored_counts(pairs, ["sample_date"]), ["sample_date"])
         return rows.select(*[c for c, _ in CAL.REPORT_COLUMNS], "sample_date")
 
     res = _two_stream_report(spark, root, "calibration", [KEY, "pt", "pre_ctr"], [KEY, "pt", LABEL], build,
