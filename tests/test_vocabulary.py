@@ -71,3 +71,10 @@ def test_dense_index_follows_the_global_order(spark):
     df = spark.createDataFrame(shuffled, "list_pos int, value string").repartition(9)
     got = sorted((r.idx, r.list_pos, r.value) for r in V.dense_index(df, ["list_pos", "value"], "idx", 7).collect())
     assert [(i, p, v) for i, (p, v) in enumerate(keys)] == got
+
+
+def test_encoding_looks_values_up_by_number(spark, capsys):
+    """With texts as keys each of the joins takes a memory page of its own, however small the vocabulary."""
+    V.encode(spark.createDataFrame([("1", "t1", "ios", "a.b")], SCHEMA), _vocab(spark), FIELDS).explain()
+    keys = [line for line in capsys.readouterr().out.splitlines() if "HashedRelationBroadcastMode" in line]
+    assert keys and all("bigint" in line.split("HashedRelationBroadcastMode")[1].split("]")[0] for line in keys)
