@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ctrflow.functions import columns as C
 from ctrflow.operators import consistency as CONS
 from ctrflow.operators import profile as PR
+from ctrflow.plans import feature_monitoring
 
 
 def test_rates_of_the_golden_pairs(spark):
@@ -47,3 +48,17 @@ def test_uniform_sample_is_bounded_and_repeatable(spark):
     b = CONS.uniform_sample(df.repartition(5), 300, 42).collect()
     assert len(a) == 300 and sorted(a) == sorted(b)
     assert CONS.uniform_sample(df, 10000, 1).count() == 5000
+
+
+def test_daily_rates_draw_their_sample_once(spark, tmp_path):
+    # Made-up rows: a key served twice, keys that identify nothing, NULL and '' as values.
+    served = [("k1", "ios"), ("k1", "android"), ("k2", None), ("k3", ""), ("k4", "ios"), (None, "x"), ("", "x"), ("b", "x")]
+    tested = [("k1", "android"), ("k2", None), ("k3", "x"), ("k3", "y"), (None, "x"), ("", "x"), ("b", "x")]
+    for name, rows, pt in (("serve", served, "20261101"), ("test", tested, "2026-11-02")):
+        spark.createDataFrame([(*r, pt) for r in rows], "imp_id string, os_type string, pt string").write.parquet(f"{tmp_path}/{name}")
+    serve, test = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("serve", "test"))
+    rates = feature_monitoring.consistency_frame(serve, test, "2026-11-02")
+    assert not any(f"{tmp_path}/serve" in f for f in rates.inputFiles())
+    found = {r.column_name: [r.sample_cnt, *(r[c] for c in CONS.RATE_COLUMNS)] for r in rates.collect()}
+    assert found["os_type"] == [3, 0.33333, 0.0, 0.0, 0.33333, 0.0, 0.0] and found["imp_id"] == [3] + [0.0] * 6
+    assert feature_monitoring.consistency_frame(serve, test, "2026-11-05").count() == 0
