miscalibrated_segments: sum the value pairs in four parts

Symptom: the tasks that sum all value pairs held more sums than fit in memory and wrote them to disk.
Evidence: on 1,590,150 scored pairs (5,960,170 served rows, 3 GB heap, 6 cores) four tasks made 20.6 million sums; they spilled 677 MB and held up to 414 MB each, by Spark's event log.
Fix: the column pairs are split into four parts with about equally many pairs, each summed in tasks of its own from only the columns it needs.
Effect: at 1 GB of input CPU 1234 -> 1092 s, shuffle 2.94 -> 2.98 GB, spill 3.14 -> 0.00 GB, read 0.49 -> 0.65 GB, longest task 70 -> 19 s, peak JVM execution memory of a task 872 -> 436 MB; at 6 GB of input CPU 5278 -> 5255 s, shuffle 20.96 -> 21.02 GB, spill 18.02 -> 6.40 GB, read 2.98 -> 3.96 GB, longest task 302 -> 98 s, peak JVM execution memory of a task 1040 -> 885 MB; with hot keys, at 1 GB of input CPU 1070 -> 1188 s, shuffle 2.94 -> 2.98 GB, spill 3.14 -> 0.00 GB, read 0.49 -> 0.65 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 872 -> 436 MB.

@@ -7,6 +7,7 @@ values are summed first, and only those frequent enough are paired.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ BLOCK_ROWS = 100_000
 # Up to this many frequent values (8 bytes each) go to the tasks, which then leave out all others at once.
 # With more of them every value is paired; the results are the same.
 MAX_SENT_VALUES = 4_000_000
+# The column pairs are summed in so many parts, each in tasks of its own: a task holds the sums of one part only.
+PAIR_PARTS = 4
 SUMS = {"pairs": "long", "clicks": "long", "score_sum": "double"}
 
 
@@ -29,13 +32,26 @@ def single_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sums.withColumn("code", F.xxhash64("value"))
 
 
-def _block_sums(codes: np.ndarray, p: np.ndarray, y: np.ndarray, frequent: list[np.ndarray] | None) -> Iterator[pa.RecordBatch]:
+def _pair_parts(columns: int) -> list[range]:
+    """Ranges of first columns that have about equally many columns to pair with, those after them."""
+    wanted, parts, start, pairs = columns * (columns - 1) / 2 / PAIR_PARTS, [], 0, 0
+    last = max(columns - 2, 0)
+    for i in range(last + 1):
+        pairs += columns - 1 - i
+        if pairs >= wanted * (len(parts) + 1) or i == last:
+            parts.append(range(start, i + 1))
+            start = i + 1
+    return parts
+
+
+def _block_sums(codes: np.ndarray, p: np.ndarray, y: np.ndarray, frequent: list[np.ndarray] | None, firsts: range) -> Iterator[pa.RecordBatch]:
+    """The sums of all pairs whose first column is in `firsts`; `codes` has the columns from there on."""
     columns = []
     for i in range(codes.shape[1]):
         values, numbers = np.unique(codes[:, i], return_inverse=True)
-        used = np.ones(len(values), bool) if frequent is None else np.isin(values, frequent[i])
+        used = np.ones(len(values), bool) if frequent is None else np.isin(values, frequent[firsts.start + i])
         columns.append((values, numbers, np.flatnonzero(used[numbers]), used[numbers]))
-    for i, (own, first, rows, _) in enumerate(columns):
+    for i, (own, first, rows, _) in enumerate(columns[:len(firsts)]):
         for j in range(i + 1, len(columns)):
             other, second, _, used = columns[j]
             both = rows[used[rows]]
@@ -44,7 +60,7 @@ def _block_sums(codes: np.ndarray, p: np.ndarray, y: np.ndarray, frequent: list[
             found, where = np.unique(first[both] * len(other) + second[both], return_inverse=True)
             n = len(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, x, np.int32)) for x in (i, j)] + [
+                [pa.array(np.full(n, x, np.int32)) for x in (firsts.start + i, firsts.start + j)] + [
                     pa.array(own[found // len(other)]), pa.array(other[found % len(other)]), pa.array(np.bincount(where, minlength=n)),
                     pa.array(np.bincount(where, y[both], n).astype(np.int64)), pa.array(np.bincount(where, p[both], n))],
                 names=["first", "second", "code_1", "code_2", *SUMS])
@@ -62,26 +78,32 @@ def double_sums(rows: DataFrame, columns: Sequence[str], singles: DataFrame, min
         known = often.toPandas()
         frequent = spark.sparkContext.broadcast([known["code"][known["field"] == i].to_numpy(np.int64) for i in range(len(columns))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, wanted = [], frequent.value if frequent is not None else None
+    keys = ["first", "second", "code_1", "code_2"]
+
+    def part(firsts: range) -> DataFrame:
+        used = columns[firsts.start:]
 
-        def sums():
-            codes, p, y = (np.concatenate(x) for x in zip(*held))
-            return _block_sums(codes, p, y, wanted)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, wanted = [], frequent.value if frequent is not None else None
 
-        for batch in batches:
-            held.append((batch.column(0).flatten().to_numpy().reshape(-1, len(columns)),
-                         batch.column(1).to_numpy(), batch.column(2).to_numpy()))
-            if sum(len(h[1]) for h in held) >= BLOCK_ROWS:
+            def sums():
+                codes, p, y = (np.concatenate(x) for x in zip(*held))
+                return _block_sums(codes, p, y, wanted, firsts)
+
+            for batch in batches:
+                held.append((batch.column(0).flatten().to_numpy().reshape(-1, len(used)),
+                             batch.column(1).to_numpy(), batch.column(2).to_numpy()))
+                if sum(len(h[1]) for h in held) >= BLOCK_ROWS:
+                    yield from sums()
+                    held = []
+            if held:
                 yield from sums()
-                held = []
-        if held:
-            yield from sums()
 
-    coded = rows.select(F.array(*[F.xxhash64(f"`{c}`") for c in columns]).alias("codes"), F.col("p").cast("double"), F.col("y").cast("double"))
-    keys = ["first", "second", "code_1", "code_2"]
-    parts = coded.mapInArrow(run, "first int, second int, code_1 long, code_2 long, " + ", ".join(f"{k} {v}" for k, v in SUMS.items()))
-    return parts.groupBy(*keys).agg(*[F.sum(k).alias(k) for k in SUMS]).where(F.col("pairs") >= min_pairs)
+        coded = rows.select(F.array(*[F.xxhash64(f"`{c}`") for c in used]).alias("codes"), F.col("p").cast("double"), F.col("y").cast("double"))
+        parts = coded.mapInArrow(run, "first int, second int, code_1 long, code_2 long, " + ", ".join(f"{k} {v}" for k, v in SUMS.items()))
+        return parts.groupBy(*keys).agg(*[F.sum(k).alias(k) for k in SUMS]).where(F.col("pairs") >= min_pairs)
+
+    return reduce(DataFrame.union, map(part, _pair_parts(len(columns))))
 
 
 def _scored(sums: DataFrame, ratio: Column) -> DataFrame:

@@ -57,3 +57,17 @@ def test_no_rows_give_no_segments(spark):
     singles = segments.single_sums(frame, ["a", "b"])
     doubles = segments.double_sums(frame, ["a", "b"], singles, 1)
     assert segments.outlying_segments(singles, doubles, ["a", "b"], 0.0, 1, 0.0).count() == 0
+
+
+def test_tasks_sum_a_quarter_of_the_column_pairs_each():
+    parts = segments._pair_parts(51)
+    assert [i for part in parts for i in part] == list(range(50)) and len(parts) == segments.PAIR_PARTS
+    assert max(sum(50 - i for i in part) for part in parts) < 1.1 * 51 * 50 / 2 / segments.PAIR_PARTS
+
+
+def test_one_column_has_no_pairs_and_keeps_missing_values_and_repeated_rows(spark):
+    # Made-up rows, each of them twice, one without a value.
+    frame = spark.createDataFrame([("x", 1, 0.5), (None, 0, 0.5)] * 2, "a string, y int, p double")
+    singles = segments.single_sums(frame, ["a"])
+    assert {(r["value"], r["pairs"], r["clicks"]) for r in singles.collect()} == {("x", 2, 2), (None, 2, 0)}
+    assert segments.double_sums(frame, ["a"], singles, 1).count() == 0
