@@ -62,3 +62,25 @@ def test_daily_rates_draw_their_sample_once(spark, tmp_path):
     found = {r.column_name: [r.sample_cnt, *(r[c] for c in CONS.RATE_COLUMNS)] for r in rates.collect()}
     assert found["os_type"] == [3, 0.33333, 0.0, 0.0, 0.33333, 0.0, 0.0] and found["imp_id"] == [3] + [0.0] * 6
     assert feature_monitoring.consistency_frame(serve, test, "2026-11-05").count() == 0
+
+
+def test_repeated_keys_pair_by_their_smallest_row_without_carrying_other_columns(spark):
+    # Made-up rows: k1 is served twice and its smaller uid counts; NULL sorts first; k3 comes as an exact copy.
+    served = [("u2", "k1", "a", "t1", "d1"), ("u1", "k1", "b", "t9", "d1"), ("u1", "k1", "b", "t0", "d1"), ("u1", "k2", "x", "t1", "d1"),
+              (None, "k2", None, "t2", "d1"), ("u3", "k3", "", None, "d1"), ("u3", "k3", "", None, "d1"), ("u1", None, "x", "t", "d1"), ("u1", "b", "x", "t", "d1")]
+    tested = [("1", "k1", "b", "d2"), ("0", "k2", None, "d2"), ("1", "k2", "x", "d2"), (None, "k3", "c", "d2"), ("1", "b", "x", "d2")]
+    days = {"d1": "20261101", "d2": "2026-11-02"}
+    serve = spark.createDataFrame([(*r[:4], days[r[4]]) for r in served], "uid string, imp_id string, f string, log_time string, pt string")
+    test = spark.createDataFrame([(*r[:3], days[r[3]]) for r in tested], "ctr_label string, imp_id string, f string, pt string")
+    pairs, shared = feature_monitoring.consistency_pairs(serve, test)
+    assert shared == ["imp_id", "f", "pt"]
+    assert {(r.imp_id, r.on_1, r.off_1, r.on_2, r.off_2) for r in pairs.collect()} == {
+        ("k1", "b", "b", "20261101", "2026-11-02"), ("k2", None, None, "20261101", "2026-11-02"), ("k3", "", "c", "20261101", "2026-11-02")}
+    sums = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "partial_min(" in line]
+    assert sums and not any("log_time" in line for line in sums)
+
+
+def test_sides_that_share_only_the_key_still_pair(spark):
+    serve = spark.createDataFrame([("k1", "20261101"), ("k1", "20261101")], "imp_id string, pt string")
+    test = spark.createDataFrame([("k1", "2026-11-02"), ("k1", "2026-11-02")], "imp_id string, pt string")
+    assert feature_monitoring.consistency_pairs(serve, test)[0].count() == 1
